@@ -1,0 +1,113 @@
+WITH 
+roster AS (
+    SELECT DISTINCT
+        r.pidm AS integration_id, r.term_code, i.id AS student_id, i.first_name, i.mi AS middle_name, i.last_name,
+        concat(lower(substr(i.first_name, 1, 1)), lower(replace(i.last_name, '-', '')), '1@students.example.edu') AS email
+    FROM registrations r
+    JOIN identities i ON i.pidm = r.pidm AND i.change_ind IS NULL
+    JOIN registration_statuses s ON s.code = r.rsts_code AND s.incl_sect_enrl = 'Y'
+    WHERE r.rsts_code IS NOT NULL
+      AND i.first_name IS NOT NULL AND i.first_name <> ''
+      AND i.last_name IS NOT NULL AND i.last_name <> ''
+      AND lower(i.last_name) NOT LIKE '%do%not%use%'
+      AND lower(i.first_name) NOT LIKE '%do%not%use%'
+),
+cleaned AS (
+    SELECT term_code,
+           coalesce(regexp_replace(student_id, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS user_id,
+           coalesce(regexp_replace(first_name, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS first_name,
+           coalesce(regexp_replace(last_name, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS last_name,
+           coalesce(regexp_replace(email, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS email,
+           CAST(integration_id AS VARCHAR) AS integration_id
+    FROM roster
+),
+users AS (
+    SELECT term_code, user_id,
+           CASE WHEN email <> '' THEN lower(email) ELSE user_id END AS login_id,
+           '108' AS authentication_provider_id,
+           first_name, last_name,
+           regexp_replace(concat(first_name, ' ', last_name), '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g') AS full_name,
+           regexp_replace(concat(last_name, ', ', first_name), '^[, ]+|[, ]+$', '', 'g') AS sortable_name,
+           email, 'active' AS status, integration_id
+    FROM cleaned
+    WHERE user_id <> ''
+),
+users_one AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY term_code, user_id
+            ORDER BY login_id, authentication_provider_id, first_name, last_name, full_name, sortable_name,
+                     email, status, integration_id) AS rn
+        FROM users)
+    WHERE rn = 1
+),
+existing AS (SELECT DISTINCT sis_user_id FROM lms_users WHERE sis_user_id IS NOT NULL AND sis_user_id <> ''),
+extract AS (    SELECT DISTINCT
+        concat(s.term_code, s.subj_code, s.crse_numb, s.seq_numb, s.crn) AS course_id,
+        concat(s.term_code, s.crn) AS section_id,
+        concat(s.subj_code, ' ', s.crse_numb, ' ', s.seq_numb) AS short_name,
+        c.title AS long_name,
+        s.term_code AS term_id,
+        CASE
+            WHEN s.subj_code IN ('FY', 'SK') THEN 'UC'
+            WHEN s.subj_code IN ('ED', 'SE', 'RD', 'EC') THEN 'ED'
+            WHEN s.subj_code IN ('MJ', 'SP', 'MC') THEN 'MC'
+            WHEN s.subj_code IN ('HI', 'SO', 'SS', 'PS', 'PA', 'RP', 'PL') THEN 'SS'
+            WHEN s.subj_code IN ('CJ') THEN 'CJ'
+            WHEN s.subj_code IN ('RU', 'AB', 'HD', 'SA', 'FR', 'EN') THEN 'EN'
+            WHEN s.subj_code IN ('EH', 'BF', 'BI', 'PH', 'CH', 'SC') THEN 'NSEH'
+            WHEN s.subj_code IN ('MA', 'CS') THEN 'MCIS'
+            WHEN s.subj_code IN ('RE', 'PE', 'HL', 'PED') THEN 'HPER'
+            WHEN s.subj_code IN ('OMP', 'AC', 'BA') THEN 'BA'
+            WHEN s.subj_code IN ('AR', 'TH', 'MU') THEN 'FA'
+            WHEN s.subj_code IN ('MS') THEN 'ROTC'
+            WHEN s.subj_code IN ('ET') THEN 'ET'
+            WHEN s.subj_code IN ('SW') THEN 'SW'
+            ELSE 'ROOT'
+        END AS account_id,
+        'active' AS status,
+        concat(s.term_code, s.crn) AS integration_id,
+        CASE
+            WHEN s.seq_numb IN ('E01', 'E02', 'E03', 'E04') THEN 'online'
+            WHEN s.seq_numb IN ('HE1', 'HE2', 'HE3', 'DE1', 'DE2', 'DE3', 'DE4', 'DE5', 'DE6', 'DE7', 'DE8', 'DE9', 'DE10') THEN 'blended'
+            ELSE 'on_campus'
+        END AS format,
+        concat(strftime(s.ptrm_start_date, '%Y-%m-%d'), 'T08:00:00Z') AS start_date,
+        concat(strftime(s.ptrm_end_date, '%Y-%m-%d'), 'T23:59:00Z') AS end_date
+    FROM sections s
+    JOIN course_catalog c
+      ON c.subj_code = s.subj_code
+     AND c.crse_numb = s.crse_numb
+     AND c.eff_term = (
+            SELECT MAX(c2.eff_term) FROM course_catalog c2
+            WHERE c2.subj_code = s.subj_code AND c2.crse_numb = s.crse_numb AND c2.eff_term <= s.term_code
+         )
+    WHERE s.ssts_code = 'A'
+),
+courses AS (
+    SELECT course_id, short_name, long_name, account_id, term_id, status, integration_id, course_format FROM (
+        SELECT course_id, short_name, long_name, account_id, term_id, status, integration_id, format AS course_format,
+               row_number() OVER (
+                   PARTITION BY term_id, course_id
+                   ORDER BY short_name NULLS FIRST, long_name NULLS FIRST, account_id NULLS FIRST,
+                            status NULLS FIRST, integration_id NULLS FIRST, format NULLS FIRST) AS rn
+        FROM extract)
+    WHERE rn = 1
+),
+existing_courses AS (
+    SELECT DISTINCT sis_course_id FROM lms_courses WHERE sis_course_id IS NOT NULL AND sis_course_id <> ''
+),
+courses_feed AS (
+    SELECT * FROM courses c WHERE NOT EXISTS (SELECT 1 FROM existing_courses e WHERE e.sis_course_id = c.course_id)
+),
+users_after AS (SELECT * FROM users_one u WHERE NOT EXISTS (SELECT 1 FROM existing e WHERE e.sis_user_id = u.user_id)),
+counts AS (
+    SELECT b.term_code AS term, 'users' AS feed, b.n AS before, coalesce(a.n, 0) AS remaining
+    FROM (SELECT term_code, count(*) AS n FROM users_one GROUP BY term_code) b
+    LEFT JOIN (SELECT term_code, count(*) AS n FROM users_after GROUP BY term_code) a USING (term_code)
+    UNION ALL
+    SELECT b.term_id, 'courses', b.n, coalesce(a.n, 0)
+    FROM (SELECT term_id, count(*) AS n FROM courses GROUP BY term_id) b
+    LEFT JOIN (SELECT term_id, count(*) AS n FROM courses_feed GROUP BY term_id) a USING (term_id)
+)
+SELECT term, feed, before, before - remaining AS skipped, remaining FROM counts

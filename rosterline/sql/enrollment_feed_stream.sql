@@ -1,0 +1,26 @@
+WITH 
+enrollment_extract AS (    SELECT concat(r.term_code, r.crn) AS section_id,
+           i.id AS user_id,
+           'student' AS role,
+           CASE WHEN r.rsts_code IN ('RE', 'RW') THEN 'active' ELSE 'deleted' END AS status
+    FROM registrations r
+    JOIN identities i ON i.pidm = r.pidm AND i.change_ind IS NULL
+    JOIN registration_statuses st ON st.code = r.rsts_code AND st.incl_sect_enrl = 'Y'
+    WHERE r.rsts_code IS NOT NULL
+    UNION ALL
+    SELECT concat(a.term_code, a.crn) AS section_id,
+           i.id AS user_id,
+           'teacher' AS role,
+           CASE WHEN s.ssts_code = 'A' THEN 'active' ELSE 'deleted' END AS status
+    FROM instructor_assignments a
+    JOIN sections s ON s.term_code = a.term_code AND s.crn = a.crn
+    JOIN identities i ON i.pidm = a.pidm AND i.change_ind IS NULL
+    WHERE coalesce(a.primary_ind, 'Y') = 'Y'
+),
+enrollments_feed AS (
+    SELECT substr(section_id, 1, 6) AS term, section_id, user_id, role,
+           CASE WHEN bool_or(status = 'active') THEN 'active' ELSE 'deleted' END AS status
+    FROM enrollment_extract
+    GROUP BY section_id, user_id, role
+)
+SELECT section_id, user_id, status FROM enrollments_feed WHERE role = 'student'

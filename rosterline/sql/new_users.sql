@@ -1,0 +1,47 @@
+WITH 
+roster AS (
+    SELECT DISTINCT
+        r.pidm AS integration_id, r.term_code, i.id AS student_id, i.first_name, i.mi AS middle_name, i.last_name,
+        concat(lower(substr(i.first_name, 1, 1)), lower(replace(i.last_name, '-', '')), '1@students.example.edu') AS email
+    FROM registrations r
+    JOIN identities i ON i.pidm = r.pidm AND i.change_ind IS NULL
+    JOIN registration_statuses s ON s.code = r.rsts_code AND s.incl_sect_enrl = 'Y'
+    WHERE r.rsts_code IS NOT NULL
+      AND i.first_name IS NOT NULL AND i.first_name <> ''
+      AND i.last_name IS NOT NULL AND i.last_name <> ''
+      AND lower(i.last_name) NOT LIKE '%do%not%use%'
+      AND lower(i.first_name) NOT LIKE '%do%not%use%'
+),
+cleaned AS (
+    SELECT term_code,
+           coalesce(regexp_replace(student_id, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS user_id,
+           coalesce(regexp_replace(first_name, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS first_name,
+           coalesce(regexp_replace(last_name, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS last_name,
+           coalesce(regexp_replace(email, '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g'), '') AS email,
+           CAST(integration_id AS VARCHAR) AS integration_id
+    FROM roster
+),
+users AS (
+    SELECT term_code, user_id,
+           CASE WHEN email <> '' THEN lower(email) ELSE user_id END AS login_id,
+           '108' AS authentication_provider_id,
+           first_name, last_name,
+           regexp_replace(concat(first_name, ' ', last_name), '^[\s\pZ\x{0B}\x{85}]+|[\s\pZ\x{0B}\x{85}]+$', '', 'g') AS full_name,
+           regexp_replace(concat(last_name, ', ', first_name), '^[, ]+|[, ]+$', '', 'g') AS sortable_name,
+           email, 'active' AS status, integration_id
+    FROM cleaned
+    WHERE user_id <> ''
+),
+users_one AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY term_code, user_id
+            ORDER BY login_id, authentication_provider_id, first_name, last_name, full_name, sortable_name,
+                     email, status, integration_id) AS rn
+        FROM users)
+    WHERE rn = 1
+),
+existing AS (SELECT DISTINCT sis_user_id FROM lms_users WHERE sis_user_id IS NOT NULL AND sis_user_id <> '')
+SELECT DISTINCT term_code, user_id
+FROM cleaned c
+WHERE user_id <> '' AND NOT EXISTS (SELECT 1 FROM existing e WHERE e.sis_user_id = c.user_id)

@@ -1,0 +1,139 @@
+WITH 
+roster AS (
+    SELECT DISTINCT
+        r.pidm AS integration_id, r.term_code, i.id AS student_id, i.first_name, i.mi AS middle_name, i.last_name,
+        concat(lower(substr(i.first_name, 1, 1)), lower(replace(i.last_name, '-', '')), '1@students.example.edu') AS email
+    FROM registrations r
+    JOIN identities i ON i.pidm = r.pidm AND i.change_ind IS NULL
+    JOIN registration_statuses s ON s.code = r.rsts_code AND s.incl_sect_enrl = 'Y'
+    WHERE r.rsts_code IS NOT NULL
+      AND i.first_name IS NOT NULL AND i.first_name <> ''
+      AND i.last_name IS NOT NULL AND i.last_name <> ''
+      AND lower(i.last_name) NOT LIKE '%do%not%use%'
+      AND lower(i.first_name) NOT LIKE '%do%not%use%'
+),
+extract AS (    SELECT DISTINCT
+        concat(s.term_code, s.subj_code, s.crse_numb, s.seq_numb, s.crn) AS course_id,
+        concat(s.term_code, s.crn) AS section_id,
+        concat(s.subj_code, ' ', s.crse_numb, ' ', s.seq_numb) AS short_name,
+        c.title AS long_name,
+        s.term_code AS term_id,
+        CASE
+            WHEN s.subj_code IN ('FY', 'SK') THEN 'UC'
+            WHEN s.subj_code IN ('ED', 'SE', 'RD', 'EC') THEN 'ED'
+            WHEN s.subj_code IN ('MJ', 'SP', 'MC') THEN 'MC'
+            WHEN s.subj_code IN ('HI', 'SO', 'SS', 'PS', 'PA', 'RP', 'PL') THEN 'SS'
+            WHEN s.subj_code IN ('CJ') THEN 'CJ'
+            WHEN s.subj_code IN ('RU', 'AB', 'HD', 'SA', 'FR', 'EN') THEN 'EN'
+            WHEN s.subj_code IN ('EH', 'BF', 'BI', 'PH', 'CH', 'SC') THEN 'NSEH'
+            WHEN s.subj_code IN ('MA', 'CS') THEN 'MCIS'
+            WHEN s.subj_code IN ('RE', 'PE', 'HL', 'PED') THEN 'HPER'
+            WHEN s.subj_code IN ('OMP', 'AC', 'BA') THEN 'BA'
+            WHEN s.subj_code IN ('AR', 'TH', 'MU') THEN 'FA'
+            WHEN s.subj_code IN ('MS') THEN 'ROTC'
+            WHEN s.subj_code IN ('ET') THEN 'ET'
+            WHEN s.subj_code IN ('SW') THEN 'SW'
+            ELSE 'ROOT'
+        END AS account_id,
+        'active' AS status,
+        concat(s.term_code, s.crn) AS integration_id,
+        CASE
+            WHEN s.seq_numb IN ('E01', 'E02', 'E03', 'E04') THEN 'online'
+            WHEN s.seq_numb IN ('HE1', 'HE2', 'HE3', 'DE1', 'DE2', 'DE3', 'DE4', 'DE5', 'DE6', 'DE7', 'DE8', 'DE9', 'DE10') THEN 'blended'
+            ELSE 'on_campus'
+        END AS format,
+        concat(strftime(s.ptrm_start_date, '%Y-%m-%d'), 'T08:00:00Z') AS start_date,
+        concat(strftime(s.ptrm_end_date, '%Y-%m-%d'), 'T23:59:00Z') AS end_date
+    FROM sections s
+    JOIN course_catalog c
+      ON c.subj_code = s.subj_code
+     AND c.crse_numb = s.crse_numb
+     AND c.eff_term = (
+            SELECT MAX(c2.eff_term) FROM course_catalog c2
+            WHERE c2.subj_code = s.subj_code AND c2.crse_numb = s.crse_numb AND c2.eff_term <= s.term_code
+         )
+    WHERE s.ssts_code = 'A'
+),
+courses AS (
+    SELECT course_id, short_name, long_name, account_id, term_id, status, integration_id, course_format FROM (
+        SELECT course_id, short_name, long_name, account_id, term_id, status, integration_id, format AS course_format,
+               row_number() OVER (
+                   PARTITION BY term_id, course_id
+                   ORDER BY short_name NULLS FIRST, long_name NULLS FIRST, account_id NULLS FIRST,
+                            status NULLS FIRST, integration_id NULLS FIRST, format NULLS FIRST) AS rn
+        FROM extract)
+    WHERE rn = 1
+),
+existing_courses AS (
+    SELECT DISTINCT sis_course_id FROM lms_courses WHERE sis_course_id IS NOT NULL AND sis_course_id <> ''
+),
+courses_feed AS (
+    SELECT * FROM courses c WHERE NOT EXISTS (SELECT 1 FROM existing_courses e WHERE e.sis_course_id = c.course_id)
+),
+sections_feed AS (
+    SELECT DISTINCT x.term_id, x.section_id, x.course_id, x.short_name AS name, x.status, x.start_date, x.end_date,
+           x.integration_id
+    FROM extract x
+    WHERE EXISTS (SELECT 1 FROM courses_feed c WHERE c.term_id = x.term_id AND c.course_id = x.course_id)
+),
+roster_terms AS (SELECT DISTINCT term_code AS term FROM roster),
+modes AS (
+    SELECT t.term,
+           (SELECT count(*) FROM courses_feed c WHERE c.term_id = t.term) AS courses_rows,
+           (SELECT count(*) FROM sections_feed s WHERE s.term_id = t.term) AS sections_rows
+    FROM roster_terms t
+),
+enrollment_extract AS (    SELECT concat(r.term_code, r.crn) AS section_id,
+           i.id AS user_id,
+           'student' AS role,
+           CASE WHEN r.rsts_code IN ('RE', 'RW') THEN 'active' ELSE 'deleted' END AS status
+    FROM registrations r
+    JOIN identities i ON i.pidm = r.pidm AND i.change_ind IS NULL
+    JOIN registration_statuses st ON st.code = r.rsts_code AND st.incl_sect_enrl = 'Y'
+    WHERE r.rsts_code IS NOT NULL
+    UNION ALL
+    SELECT concat(a.term_code, a.crn) AS section_id,
+           i.id AS user_id,
+           'teacher' AS role,
+           CASE WHEN s.ssts_code = 'A' THEN 'active' ELSE 'deleted' END AS status
+    FROM instructor_assignments a
+    JOIN sections s ON s.term_code = a.term_code AND s.crn = a.crn
+    JOIN identities i ON i.pidm = a.pidm AND i.change_ind IS NULL
+    WHERE coalesce(a.primary_ind, 'Y') = 'Y'
+),
+enrollments_feed AS (
+    SELECT substr(section_id, 1, 6) AS term, section_id, user_id, role,
+           CASE WHEN bool_or(status = 'active') THEN 'active' ELSE 'deleted' END AS status
+    FROM enrollment_extract
+    GROUP BY section_id, user_id, role
+),
+ledger AS (
+    SELECT term, arg_max(enrollment_rows, run_id) AS enrollment_rows
+    FROM import_runs
+    WHERE term IS NOT NULL AND workflow_state IN ('imported', 'imported_with_messages') AND enrollment_rows IS NOT NULL
+    GROUP BY term
+),
+guard AS (
+    SELECT m.term,
+           CASE WHEN m.courses_rows = 0 AND m.sections_rows = 0 THEN 'batch' ELSE 'incremental' END AS mode,
+           (SELECT count(*) FROM enrollments_feed e WHERE e.term = m.term) AS current_rows,
+           l.enrollment_rows AS previous_rows
+    FROM modes m LEFT JOIN ledger l ON l.term = m.term
+),
+verdicts AS (
+    SELECT term, mode, current_rows, previous_rows,
+           CASE WHEN mode = 'batch' AND current_rows <> 0 AND previous_rows IS NOT NULL AND previous_rows <> 0
+                THEN CAST(previous_rows - current_rows AS DOUBLE) / CAST(previous_rows AS DOUBLE) * 100.0 END AS shrink_pct
+    FROM guard
+),
+decided AS (
+    SELECT *, CASE
+        WHEN mode <> 'batch' THEN 'skipped'
+        WHEN current_rows = 0 THEN 'block'
+        WHEN previous_rows IS NULL THEN 'pass'
+        WHEN previous_rows = 0 THEN 'pass'
+        WHEN shrink_pct > 20.0 THEN 'block'
+        ELSE 'pass' END AS verdict
+    FROM verdicts
+)
+SELECT term, mode, current_rows, previous_rows, shrink_pct, verdict FROM decided
