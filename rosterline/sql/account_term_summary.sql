@@ -1,0 +1,47 @@
+WITH extract AS (    SELECT DISTINCT
+        concat(s.term_code, s.subj_code, s.crse_numb, s.seq_numb, s.crn) AS course_id,
+        concat(s.term_code, s.crn) AS section_id,
+        concat(s.subj_code, ' ', s.crse_numb, ' ', s.seq_numb) AS short_name,
+        c.title AS long_name,
+        s.term_code AS term_id,
+        CASE
+            WHEN s.subj_code IN ('FY', 'SK') THEN 'UC'
+            WHEN s.subj_code IN ('ED', 'SE', 'RD', 'EC') THEN 'ED'
+            WHEN s.subj_code IN ('MJ', 'SP', 'MC') THEN 'MC'
+            WHEN s.subj_code IN ('HI', 'SO', 'SS', 'PS', 'PA', 'RP', 'PL') THEN 'SS'
+            WHEN s.subj_code IN ('CJ') THEN 'CJ'
+            WHEN s.subj_code IN ('RU', 'AB', 'HD', 'SA', 'FR', 'EN') THEN 'EN'
+            WHEN s.subj_code IN ('EH', 'BF', 'BI', 'PH', 'CH', 'SC') THEN 'NSEH'
+            WHEN s.subj_code IN ('MA', 'CS') THEN 'MCIS'
+            WHEN s.subj_code IN ('RE', 'PE', 'HL', 'PED') THEN 'HPER'
+            WHEN s.subj_code IN ('OMP', 'AC', 'BA') THEN 'BA'
+            WHEN s.subj_code IN ('AR', 'TH', 'MU') THEN 'FA'
+            WHEN s.subj_code IN ('MS') THEN 'ROTC'
+            WHEN s.subj_code IN ('ET') THEN 'ET'
+            WHEN s.subj_code IN ('SW') THEN 'SW'
+            ELSE 'ROOT'
+        END AS account_id,
+        'active' AS status,
+        concat(s.term_code, s.crn) AS integration_id,
+        CASE
+            WHEN s.seq_numb IN ('E01', 'E02', 'E03', 'E04') THEN 'online'
+            WHEN s.seq_numb IN ('HE1', 'HE2', 'HE3', 'DE1', 'DE2', 'DE3', 'DE4', 'DE5', 'DE6', 'DE7', 'DE8', 'DE9', 'DE10') THEN 'blended'
+            ELSE 'on_campus'
+        END AS format,
+        concat(strftime(s.ptrm_start_date, '%Y-%m-%d'), 'T08:00:00Z') AS start_date,
+        concat(strftime(s.ptrm_end_date, '%Y-%m-%d'), 'T23:59:00Z') AS end_date
+    FROM sections s
+    JOIN course_catalog c
+      ON c.subj_code = s.subj_code
+     AND c.crse_numb = s.crse_numb
+     AND c.eff_term = (
+            SELECT MAX(c2.eff_term) FROM course_catalog c2
+            WHERE c2.subj_code = s.subj_code AND c2.crse_numb = s.crse_numb AND c2.eff_term <= s.term_code
+         )
+    WHERE s.ssts_code = 'A'
+)
+SELECT term_id, account_id, count(DISTINCT section_id) AS sections,
+       count(DISTINCT section_id) FILTER (WHERE format = 'online') AS online,
+       count(DISTINCT section_id) FILTER (WHERE format = 'blended') AS blended,
+       count(DISTINCT section_id) FILTER (WHERE format = 'on_campus') AS on_campus
+FROM extract GROUP BY term_id, account_id

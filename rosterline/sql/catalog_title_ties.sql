@@ -1,0 +1,12 @@
+WITH 
+matches AS (
+    SELECT s.term_code, s.crn, c.eff_term, c.title
+    FROM sections s
+    JOIN course_catalog c
+      ON c.subj_code = s.subj_code AND c.crse_numb = s.crse_numb
+     AND c.eff_term = (SELECT MAX(c2.eff_term) FROM course_catalog c2
+                       WHERE c2.subj_code = s.subj_code AND c2.crse_numb = s.crse_numb AND c2.eff_term <= s.term_code)
+)
+SELECT term_code, crn, max(eff_term) AS eff_term, count(*) AS versions,
+       list_sort(list(DISTINCT title) FILTER (WHERE title IS NOT NULL)) AS titles
+FROM matches GROUP BY term_code, crn HAVING count(*) >= 2

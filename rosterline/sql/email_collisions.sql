@@ -1,0 +1,15 @@
+WITH 
+roster AS (
+    SELECT DISTINCT r.pidm, r.term_code, i.id AS student_id,
+        concat(lower(substr(i.first_name, 1, 1)), lower(replace(i.last_name, '-', '')), '1@students.example.edu') AS email
+    FROM registrations r
+    JOIN identities i ON i.pidm = r.pidm AND i.change_ind IS NULL
+    JOIN registration_statuses s ON s.code = r.rsts_code AND s.incl_sect_enrl = 'Y'
+    WHERE r.rsts_code IS NOT NULL
+      AND i.first_name IS NOT NULL AND i.first_name <> ''
+      AND i.last_name IS NOT NULL AND i.last_name <> ''
+      AND lower(i.last_name) NOT LIKE '%do%not%use%'
+      AND lower(i.first_name) NOT LIKE '%do%not%use%'
+)
+SELECT email, count(DISTINCT student_id) AS students, list_sort(list(DISTINCT student_id)) AS student_ids
+FROM roster GROUP BY email HAVING count(DISTINCT student_id) >= 2

@@ -1,0 +1,50 @@
+WITH 
+enrollment_extract AS (    SELECT concat(r.term_code, r.crn) AS section_id,
+           i.id AS user_id,
+           'student' AS role,
+           CASE WHEN r.rsts_code IN ('RE', 'RW') THEN 'active' ELSE 'deleted' END AS status
+    FROM registrations r
+    JOIN identities i ON i.pidm = r.pidm AND i.change_ind IS NULL
+    JOIN registration_statuses st ON st.code = r.rsts_code AND st.incl_sect_enrl = 'Y'
+    WHERE r.rsts_code IS NOT NULL
+    UNION ALL
+    SELECT concat(a.term_code, a.crn) AS section_id,
+           i.id AS user_id,
+           'teacher' AS role,
+           CASE WHEN s.ssts_code = 'A' THEN 'active' ELSE 'deleted' END AS status
+    FROM instructor_assignments a
+    JOIN sections s ON s.term_code = a.term_code AND s.crn = a.crn
+    JOIN identities i ON i.pidm = a.pidm AND i.change_ind IS NULL
+    WHERE coalesce(a.primary_ind, 'Y') = 'Y'
+),
+sis AS (
+    SELECT section_id, user_id, role FROM enrollment_extract
+    GROUP BY section_id, user_id, role HAVING bool_or(status = 'active')
+),
+secs AS (
+    SELECT DISTINCT s.id AS lms_section_id, s.sis_section_id
+    FROM (SELECT unnest(sections) AS s FROM lms_courses)
+),
+parsed AS (
+    SELECT lms_section_id,
+        CASE
+            WHEN sis_section_id IS NULL OR sis_section_id = '' THEN NULL
+            WHEN contains(sis_section_id, ':') THEN
+                CASE WHEN len(string_split(sis_section_id, ':')) IN (2, 3)
+                     THEN concat(string_split(sis_section_id, ':')[1], string_split(sis_section_id, ':')[2]) END
+            WHEN regexp_full_match(sis_section_id, '(\p{Nd}{6})([\pL\pM\p{Nd}\p{Pc}]+)') THEN sis_section_id
+        END AS section_id
+    FROM secs
+),
+lms AS (
+    SELECT DISTINCT p.section_id,
+           CASE WHEN e.sis_user_id IS NOT NULL AND e.sis_user_id <> '' THEN e.sis_user_id ELSE e.user.sis_user_id END AS user_id,
+           CASE WHEN e.type = 'StudentEnrollment' THEN 'student' ELSE 'teacher' END AS role
+    FROM lms_enrollments e JOIN parsed p ON p.lms_section_id = e.course_section_id
+    WHERE p.section_id IS NOT NULL
+      AND e.type IN ('StudentEnrollment', 'TeacherEnrollment') AND e.enrollment_state IN ('active', 'invited')
+),
+lms_keys AS (SELECT * FROM lms WHERE user_id IS NOT NULL AND user_id <> '')
+SELECT section_id, user_id, role, 'sis_only' AS side FROM (SELECT * FROM sis EXCEPT SELECT * FROM lms_keys)
+UNION ALL
+SELECT section_id, user_id, role, 'lms_only' FROM (SELECT * FROM lms_keys EXCEPT SELECT * FROM sis)
