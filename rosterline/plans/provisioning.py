@@ -162,8 +162,26 @@ def shrink_guard(
     )
 
 
-def _roster_only(df: DataFrame, terms: DataFrame) -> DataFrame:
-    return df.join(bounded_broadcast(terms), "term", "left_semi")
+def feed_columns() -> dict[str, list[str]]:
+    return {
+        "users": feeds.USERS_FEED_COLUMNS,
+        "courses": feeds.COURSES_FEED_COLUMNS,
+        "sections": feeds.SECTIONS_FEED_COLUMNS,
+        "enrollments": feeds.ENROLLMENTS_FEED_COLUMNS,
+    }
+
+
+def feed_lines(f: TermFeeds, scope: DataFrame) -> DataFrame:
+    """All four feeds as CSV text lines (feed, term, value), limited to ``scope`` terms."""
+    frames = f.by_name()
+    parts = [
+        frames[name].select(F.lit(name).alias("feed"), "term", sinks.csv_line(cols).alias("value"))
+        for name, cols in feed_columns().items()
+    ]
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p)
+    return lines.join(bounded_broadcast(scope.select("term").distinct()), "term", "left_semi")
 
 
 def write_feed_files(
@@ -172,35 +190,23 @@ def write_feed_files(
     """Write each non-empty feed of each roster term (optionally only ``terms``)
     and return this run's id and manifest rows (term, feed, rows, path, run_id).
 
+    All feeds of all terms are written by one job, one file per (feed, term).
     The manifest is appended after the files, and a completion marker per
     term after the manifest.
     """
     run_id = uuid.uuid4().hex
     scope = f.roster_terms if terms is None else f.roster_terms.join(terms.select("term"), "term", "left_semi")
-    scope = scope.checkpoint(eager=True)
-    columns = {
-        "users": feeds.USERS_FEED_COLUMNS,
-        "courses": feeds.COURSES_FEED_COLUMNS,
-        "sections": feeds.SECTIONS_FEED_COLUMNS,
-        "enrollments": feeds.ENROLLMENTS_FEED_COLUMNS,
-    }
-    manifests = []
-    for name, df in f.by_name().items():
-        rows = _roster_only(df, scope).persist(StorageLevel.MEMORY_AND_DISK)
-        path = f"{out_root}/{run_id}/{name}"
-        sinks.write_partitioned_csv(rows, path, columns[name], "term")
-        manifests.append(
-            _count_per_term(rows, "rows").select(
-                "term", F.lit(name).alias("feed"), "rows",
-                F.concat(F.lit(f"{path}/term="), F.col("term")).alias("path"),
-                F.lit(run_id).alias("run_id"),
-            )
-        )
-        rows.unpersist()
-    manifest = manifests[0]
-    for m in manifests[1:]:
-        manifest = manifest.unionByName(m)
+    lines = feed_lines(f, scope).persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{out_root}/{run_id}"
+    headers = {name: ",".join(cols) for name, cols in feed_columns().items()}
+    sinks.write_text_files_with_header(lines, path, ["feed", "term"], "feed", headers)
+    manifest = lines.groupBy("term", "feed").agg(F.count(F.lit(1)).alias("rows")).select(
+        "term", "feed", "rows",
+        F.concat(F.lit(f"{path}/feed="), F.col("feed"), F.lit("/term="), F.col("term")).alias("path"),
+        F.lit(run_id).alias("run_id"),
+    )
     manifest.coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
+    lines.unpersist()
     scope.select("term", F.lit(run_id).alias("run_id")).coalesce(1).write.mode("append").parquet(
         f"{out_root}/_complete"
     )

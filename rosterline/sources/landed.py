@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,11 +54,16 @@ def snapshot_rows(df: DataFrame) -> DataFrame:
 
 
 def snapshot_counts(name: str, df: DataFrame) -> DataFrame:
-    """One row: snapshot name, records read and records not matching the schema."""
-    data_cols = [c for c in df.columns if c != CORRUPT_COLUMN]
-    return df.select(F.struct(*data_cols).alias("__r"), F.col(CORRUPT_COLUMN)).agg(
+    """One row: snapshot name, records read and records not matching the schema.
+
+    Spark only answers a question about the corrupt-record column alone from
+    parsed, stored records, so the parse is persisted and the counts are
+    taken from it.
+    """
+    parsed = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return parsed.agg(
         F.lit(name).alias("snapshot"),
-        F.count_if(F.col(CORRUPT_COLUMN).isNull() & F.col("__r").isNotNull()).alias("rows"),
+        F.count_if(F.col(CORRUPT_COLUMN).isNull()).alias("rows"),
         F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("malformed"),
     )
 

@@ -46,6 +46,40 @@ def write_partitioned_csv(df: DataFrame, path: str, columns: Sequence[str], part
     )
 
 
+def csv_line(columns: Sequence[str]) -> F.Column:
+    """One CSV record (no line break) of ``columns`` in the feed dialect."""
+    options = {k: v for k, v in FEED_CSV_OPTIONS.items() if k not in ("header", "encoding")}
+    return F.to_csv(F.struct(*columns), options)
+
+
+def write_text_files_with_header(
+    lines: DataFrame, path: str, partition_cols: Sequence[str], header_by: str, headers: dict[str, str]
+) -> None:
+    """Write ``value`` lines as one text file per ``partition_cols`` group, each
+    starting with the header line for its ``header_by`` value.
+
+    Every group is hash-partitioned to one task; a header row is added per
+    group and sorted first within the task, so each file is written in one
+    pass without collecting anything.
+    """
+    header_text = None
+    for key, text in headers.items():
+        cond = F.col(header_by) == key
+        header_text = F.when(cond, F.lit(text)) if header_text is None else header_text.when(cond, F.lit(text))
+    groups = lines.select(*partition_cols).distinct()
+    head = groups.select(*partition_cols, F.lit(0).alias("__kind"), header_text.alias("value"))
+    body = lines.select(*partition_cols, F.lit(1).alias("__kind"), "value")
+    (
+        head.unionByName(body)
+        .repartition(*partition_cols)
+        .sortWithinPartitions(*partition_cols, "__kind")
+        .select(*partition_cols, "value")
+        .write.mode("errorifexists")
+        .partitionBy(*partition_cols)
+        .text(path)
+    )
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read feed files back as text columns (empty fields as '')."""
     return (
