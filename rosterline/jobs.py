@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline import session
-from rosterline.functions import codes, dates, ids, text
+from rosterline.functions import codes, dates, text
 from rosterline.operators import filters
 from rosterline.plans import backfill, changes, extracts, feeds, platform, provisioning, quality, reports
 from rosterline.sources import sinks
@@ -376,6 +376,17 @@ def update_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.update_outcomes(changes.section_update_results(t.section_date_requests, t.lms_courses))
 
 
+def failed_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses whose sections have date requests that would fail, with the failure count."""
+    t = _t(spark, folder)
+    return changes.failed_courses(changes.section_update_results(t.section_date_requests, t.lms_courses))
+
+
+def unresolved_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """One error row per SIS term that no active platform term carries."""
+    return backfill.unresolved_term_errors(_resolution(_t(spark, folder)))
+
+
 def active_terms_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Store the active-terms listing as the newest snapshot version and read it back."""
     root = session.new_run_folder(spark, "snapshots") + "/lms_terms"
