@@ -195,7 +195,10 @@ def sections_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrollments_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.enrollments_feed(enrollment_extract(spark, folder))
+    t = _t(spark, folder)
+    return feeds.enrollments_feed_from_pairs(extracts.enrollment_pairs(
+        t.registrations, t.identities, t.registration_statuses, t.sections, t.instructor_assignments
+    ))
 
 
 def existing_user_ids(spark: SparkSession, folder: str) -> DataFrame:

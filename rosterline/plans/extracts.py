@@ -48,19 +48,23 @@ def student_roster(
 
     Counted registrations join every current, usable identity of the person.
     The full-time test sums credit hours over all surviving joined rows of
-    the (pidm, term), repeats included. The hours are first summed per
-    output row (a map-side pre-aggregation) and only those partial sums are
-    added up per (pidm, term), which needs no further shuffle because the
-    rows are already clustered by pidm.
+    the (pidm, term), repeats included: each registration meets each
+    identity row of the person once, so that sum is the person's term hours
+    times the number of identity rows. Registrations are therefore summed
+    per (pidm, term) before the join (a map-side pre-aggregation), and only
+    one row per (pidm, term) meets the identities: a person with a huge
+    share of the registrations costs no more than any other.
     """
     counted = filters.counted_registrations(registrations, statuses)
+    term_hours = counted.groupBy("pidm", "term_code").agg(F.sum("credit_hr").alias("hours"))
     people = filters.named_identities(identities)
-    joined = joins.registration_join(counted, people)
-    per_row = joined.groupBy("pidm", "term_code", "id", "first_name", "mi", "last_name").agg(
-        F.sum("credit_hr").alias("hours")
+    versions = people.groupBy("pidm", "id", "first_name", "mi", "last_name").agg(
+        F.count(F.lit(1)).alias("copies")
     )
-    term_total = F.sum("hours").over(Window.partitionBy("pidm", "term_code"))
-    return per_row.select(
+    identity_rows = F.sum("copies").over(Window.partitionBy("pidm"))
+    versions = versions.withColumn("identity_rows", identity_rows)
+    joined = term_hours.join(versions, "pidm", "inner")
+    return joined.select(
         F.col("pidm").alias("integration_id"),
         "term_code",
         F.col("id").alias("student_id"),
@@ -68,7 +72,7 @@ def student_roster(
         F.col("mi").alias("middle_name"),
         "last_name",
         text.derive_email(F.col("first_name"), F.col("last_name"), email_domain).alias("email"),
-        load_status(term_total).alias("ft_pt_status"),
+        load_status(F.col("hours") * F.col("identity_rows")).alias("ft_pt_status"),
     )
 
 
@@ -130,6 +134,43 @@ def teacher_enrollments(assignments: DataFrame, sections: DataFrame, identities:
     )
 
 
+def enrollment_pairs(
+    registrations: DataFrame,
+    identities: DataFrame,
+    statuses: DataFrame,
+    sections: DataFrame,
+    assignments: DataFrame,
+) -> DataFrame:
+    """Distinct (section_id, user_id, role) of the enrollment extract with an
+    ``active`` flag (any extract row of the key active).
+
+    Equal to grouping the extract, but registrations and assignments are
+    first reduced to one row per (pidm, term, crn) map-side, so repeated
+    rows and hot sections shrink before any shuffle.
+    """
+    counted = filters.counted_registrations(registrations, statuses)
+    regs = counted.groupBy("pidm", "term_code", "crn").agg(
+        F.max(codes.registration_status(F.col("rsts_code")) == "active").alias("active")
+    )
+    current = filters.current_identities(identities).select("pidm", "id")
+    students = regs.join(current, "pidm", "inner").select(
+        ids.section_id(F.col("term_code"), F.col("crn")).alias("section_id"),
+        F.col("id").alias("user_id"),
+        F.lit("student").alias("role"),
+        "active",
+    )
+    primary = filters.primary_instructors(assignments).select("pidm", "term_code", "crn").distinct()
+    teachers = joins.instructor_join(primary, sections, filters.current_identities(identities)).select(
+        ids.section_id(F.col("term_code"), F.col("crn")).alias("section_id"),
+        F.col("id").alias("user_id"),
+        F.lit("teacher").alias("role"),
+        (codes.section_status(F.col("ssts_code")) == "active").alias("active"),
+    )
+    return students.unionByName(teachers).groupBy("section_id", "user_id", "role").agg(
+        F.max("active").alias("active")
+    )
+
+
 def enrollment_extract(
     registrations: DataFrame,
     identities: DataFrame,

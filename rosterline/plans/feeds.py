@@ -130,6 +130,15 @@ def enrollments_feed(enrollment_extract: DataFrame) -> DataFrame:
     )
 
 
+def enrollments_feed_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The enrollment feed from pre-grouped (section, user, role, active) keys."""
+    return pairs.select(
+        F.substring("section_id", 1, 6).alias("term"),
+        "section_id", "user_id", "role",
+        F.when(F.col("active"), F.lit("active")).otherwise(F.lit("deleted")).alias("status"),
+    )
+
+
 def role_counts(enrollments_feed_rows: DataFrame) -> DataFrame:
     return enrollments_feed_rows.groupBy("term").agg(
         F.count(F.lit(1)).alias("total"),

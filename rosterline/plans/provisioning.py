@@ -68,7 +68,7 @@ def build_feeds(t: TableSource, email_domain: str | None = None) -> TermFeeds:
     kwargs = {"email_domain": email_domain} if email_domain else {}
     roster = extracts.student_roster(t.registrations, t.identities, t.registration_statuses, **kwargs)
     course_rows = extracts.course_extract(t.sections, t.course_catalog)
-    enrollment_rows = extracts.enrollment_extract(
+    enrollment_pairs = extracts.enrollment_pairs(
         t.registrations, t.identities, t.registration_statuses, t.sections, t.instructor_assignments
     )
     courses = feeds.courses_feed(course_rows, t.lms_courses)
@@ -77,7 +77,7 @@ def build_feeds(t: TableSource, email_domain: str | None = None) -> TermFeeds:
         users=feeds.users_feed(roster, t.lms_users).withColumnRenamed("term_code", "term"),
         courses=courses.withColumn("term", F.col("term_id")),
         sections=feeds.sections_feed(course_rows, courses).withColumn("term", F.col("term_id")),
-        enrollments=feeds.enrollments_feed(enrollment_rows),
+        enrollments=feeds.enrollments_feed_from_pairs(enrollment_pairs),
     )
 
 
