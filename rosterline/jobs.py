@@ -404,6 +404,11 @@ def term_course_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_latest_snapshot(spark, root)
 
 
+def enrollment_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every platform enrollment flattened: user fields as columns, id as enrollment_id."""
+    return platform.flatten_enrollments(_t(spark, folder).lms_enrollments)
+
+
 def listing_preview(spark: SparkSession, folder: str) -> DataFrame:
     return platform.listing_preview(_t(spark, folder).lms_enrollments)
 

@@ -54,13 +54,16 @@ class TermFeeds:
         return {"users": self.users, "courses": self.courses, "sections": self.sections,
                 "enrollments": self.enrollments}
 
+    def frames(self) -> tuple[DataFrame, ...]:
+        return (self.roster_terms, self.users, self.courses, self.sections, self.enrollments)
+
     def persist(self) -> "TermFeeds":
-        for df in (self.users, self.courses, self.sections, self.enrollments):
+        for df in self.frames():
             df.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
-        for df in (self.users, self.courses, self.sections, self.enrollments):
+        for df in self.frames():
             df.unpersist()
 
 
@@ -195,7 +198,10 @@ def write_feed_files(
     term after the manifest.
     """
     run_id = uuid.uuid4().hex
-    scope = f.roster_terms if terms is None else f.roster_terms.join(terms.select("term"), "term", "left_semi")
+    own_scope = terms is not None
+    scope = f.roster_terms.join(terms.select("term"), "term", "left_semi") if own_scope else f.roster_terms
+    if own_scope:
+        scope = scope.persist(StorageLevel.MEMORY_AND_DISK)
     lines = feed_lines(f, scope).persist(StorageLevel.MEMORY_AND_DISK)
     path = f"{out_root}/{run_id}"
     headers = {name: ",".join(cols) for name, cols in feed_columns().items()}
@@ -210,6 +216,8 @@ def write_feed_files(
     scope.select("term", F.lit(run_id).alias("run_id")).coalesce(1).write.mode("append").parquet(
         f"{out_root}/_complete"
     )
+    if own_scope:
+        scope.unpersist()
     return run_id, read_manifest(spark, out_root).where(F.col("run_id") == run_id)
 
 
