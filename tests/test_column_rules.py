@@ -19,6 +19,7 @@ def one_column(spark, values, expr, dtype=T.StringType()):
 
 
 def test_email_keeps_spaces_apostrophes_and_removes_only_hyphens(spark):
+    # names are made up for the test
     rows = [("Mary", "Smith-Jones"), ("Li", "O'Neil Ray"), (" Ann", "Lee"), ("Émile", "ZOLA"), (None, "Kim"), ("Bo", None)]
     df = spark.createDataFrame(rows, "first string, last string")
     got = [r[0] for r in df.select(text.derive_email(F.col("first"), F.col("last"), "x.edu")).collect()]
