@@ -116,3 +116,25 @@ def test_credit_load_threshold_is_exact(spark):
     statuses = spark.createDataFrame([("RE", "Y", "r"), ("DD", "N", "d"), ("RX", "y", "x")], schemas.REGISTRATION_STATUSES)
     got = {r["pidm"]: (r["total_hours"], r["ft_pt_status"]) for r in extracts.credit_load(regs, statuses).collect()}
     assert got == {1: (Decimal("12.000"), "F"), 2: (Decimal("11.999"), "P"), 3: (None, "P")}
+
+
+def test_roster_hours_count_every_joined_identity_row(spark):
+    # people and names are made up for the test
+    regs = spark.createDataFrame(
+        [(1, "202620", "10", "RE", Decimal("7.000")), (2, "202620", "10", "RE", Decimal("7.000")),
+         (2, "202620", "11", "RE", Decimal("7.000")), (3, "202620", "10", "RE", None)],
+        "pidm bigint, term_code string, crn string, rsts_code string, credit_hr decimal(7,3)",
+    ).withColumn("activity_date", F.lit(None).cast("timestamp_ntz"))
+    ident = spark.createDataFrame(
+        [(1, "A1", "Ann", None, "Lee", None), (1, "A1", "Ann", None, "Lee", None),
+         (1, "A2", "Ann", None, "DO NOT USE", None), (2, "B1", "Bo", "Q", "Kim", None),
+         (2, "B0", "Bo", None, "Kim", "N"), (3, "C1", "Cy", None, "Day", None)],
+        "pidm bigint, id string, first_name string, mi string, last_name string, change_ind string",
+    ).withColumn("activity_date", F.lit(None).cast("timestamp_ntz"))
+    statuses = spark.createDataFrame([("RE", "Y", "r")], schemas.REGISTRATION_STATUSES)
+    got = sorted(tuple(r) for r in extracts.student_roster(regs, ident, statuses, "x.edu").collect())
+    assert got == [
+        (1, "202620", "A1", "Ann", None, "Lee", "alee1@x.edu", "F"),
+        (2, "202620", "B1", "Bo", "Q", "Kim", "bkim1@x.edu", "F"),
+        (3, "202620", "C1", "Cy", None, "Day", "cday1@x.edu", "P"),
+    ]
