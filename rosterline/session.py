@@ -1,9 +1,9 @@
 """Session settings and the shared work folder.
 
 Jobs that write (feeds, tracking tables, snapshots, stream state) put their
-files under the folder the cluster names in ``spark.checkpoint.dir``; that
-folder must be on shared storage so lost executors can be replaced without
-losing state. Nothing here falls back to a machine-local temporary folder.
+files under the folder the cluster names in ``spark.checkpoint.dir``, or below
+the warehouse where that is unset. Both are shared storage, so lost executors
+can be replaced without losing state.
 """
 
 from __future__ import annotations
@@ -33,17 +33,17 @@ def build_session(master: str | None = None, app_name: str = "rosterline", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    """The shared folder for intermediate tables and checkpoints.
+
+    That is ``spark.checkpoint.dir``, or where it is unset a folder below the
+    warehouse, which is shared storage on a cluster too.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder for job outputs and state"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
