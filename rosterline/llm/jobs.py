@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm import decontamination, language_id, line_dedup, mixing, quality, simhash
+from rosterline.llm import decontamination, language_id, line_dedup, mixing, paragraph_dedup, quality, repeated_substrings, simhash
 from rosterline.llm.corpus import table
 
 # Registers by length, then language, then source.
@@ -80,3 +80,15 @@ def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents share."""
     left = line_dedup.drop_shared_lines(table(spark, folder, "documents"), min_documents=10)
     return left.select("doc_id", "lines_left.n_lines", "lines_left.n_dropped", sha256_hex(F.col("lines_left.text")).alias("kept_sha256"))
+
+
+def repeated_substring_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    cut = repeated_substrings.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    numbers = [f"repeats_cut.{n}" for n in ("n_bytes", "n_removed", "n_spans")]
+    return cut.select("doc_id", *numbers, F.sha2("repeats_cut.kept", 256).alias("kept_sha256"))
+
+
+def paragraph_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that repeats another one at least nearly, with the first of its cluster."""
+    return paragraph_dedup.repeated_paragraphs(table(spark, folder, "documents").select("doc_id", "text"))
