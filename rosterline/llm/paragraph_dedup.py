@@ -4,9 +4,10 @@ A paragraph is a line of at least ``MIN_WORDS`` words, seen as its set of
 five-word shingles. MinHash signatures are cut into bands, as many as it takes
 to bring paragraphs of the wanted similarity together with ``RECALL``
 probability. Paragraphs with equal shingles are one node. In each band, nodes
-that collide are compared with the band's least node by exact Jaccard
-similarity; only bands that fall into several components after that are
-compared further, across components. Clusters are the connected components, and
+that collide are compared, by exact Jaccard similarity, with the one of them
+that collides most often, as the original of many edited copies does; only
+bands that fall into several components after that are compared further, across
+components. Clusters are the connected components, and
 all but the first paragraph of a cluster are marked for removal.
 
 Cases: null and empty texts have no paragraphs. Rows that repeat a ``doc_id``
@@ -37,7 +38,7 @@ BAND_ROWS = 4
 BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**BAND_ROWS))
 FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (BANDS * BAND_ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 PLACES = np.arange(1, BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
-COMPARED_AT_ONCE = 256
+COMPARED_AT_ONCE = 16
 
 
 def shingles(words: list[bytes]) -> np.ndarray:
@@ -125,21 +126,22 @@ def shingles_of(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 def links_between_components(band: pd.DataFrame) -> pd.DataFrame:
     """Links of enough similarity between nodes of one band that are still apart."""
-    nodes, labels = band["node"].to_numpy(), band["root"].to_numpy()
+    labels = band["root"].to_numpy()
     sizes = band["grams"].map(len).to_numpy()
     _, token = np.unique(np.concatenate(band["grams"].to_list()), return_inverse=True)
-    row = np.repeat(np.arange(len(nodes)), sizes)
+    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    kinds, counts = np.unique(labels, return_counts=True)
+    outside = np.flatnonzero(labels != kinds[counts.argmax()])  # every link across components has an end here
     found = []
-    for at in range(0, len(nodes), COMPARED_AT_ONCE):
-        block = slice(at, at + COMPARED_AT_ONCE)
-        has = np.zeros((len(nodes[block]), token.max() + 1), np.int32)
-        mine = (row >= at) & (row < at + COMPARED_AT_ONCE)
-        has[row[mine] - at, token[mine]] = 1
-        shared = np.add.reduceat(has[:, token], np.r_[0, np.cumsum(sizes)[:-1]], axis=1)
-        alike = shared >= SIMILARITY * (sizes[block, None] + sizes - shared)
-        a, b = np.nonzero(alike & (labels[block, None] < labels))
-        roots = pd.DataFrame({"a": labels[block][a], "b": labels[b]})
-        found.append(roots.drop_duplicates())
+    for at in range(0, len(outside), COMPARED_AT_ONCE):
+        some = outside[at : at + COMPARED_AT_ONCE]
+        has = np.zeros((len(some), token.max() + 1), np.int32)
+        for i, node in enumerate(some):
+            has[i, token[starts[node] : starts[node] + sizes[node]]] = 1
+        shared = np.add.reduceat(has[:, token], starts, axis=1)
+        alike = shared >= SIMILARITY * (sizes[some, None] + sizes - shared)
+        a, b = np.nonzero(alike & (labels[some, None] != labels))
+        found.append(pd.DataFrame({"a": labels[some][a], "b": labels[b]}).drop_duplicates())
     return pd.concat(found).drop_duplicates()
 
 
@@ -153,14 +155,19 @@ def similar_nodes(docs: DataFrame, found: DataFrame) -> DataFrame:
     places = found.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "line")).alias("first"))
     grams = stored(shingles_of(docs, places.select("node", "first.*")), "paragraphs")
 
-    pairs = collisions.select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+    degrees = members.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("degree"))
+    centres = members.join(degrees, "node").groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("b"))
+    pairs = members.join(centres, "band").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     sets = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     links = sets.where(shared >= SIMILARITY * (F.size("grams_a") + F.size("grams_b") - shared)).select("a", "b")
     roots = connected_components(links)
 
     labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    together = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("together")
+    apart = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), together).where("low < high")
+    apart = apart.groupBy("together").agg(F.min("band").alias("band"))  # bands with the same nodes need one look
     unsettled = labelled.join(apart.select("band"), "band").join(grams, "node")
     more = stored(unsettled.groupBy("band").applyInPandas(links_between_components, "a bigint, b bigint").distinct(), "paragraphs")
     if more.isEmpty():
