@@ -34,6 +34,11 @@ def gram_at(hashed: Column, i: Column, length: int) -> Column:
     return F.xxhash64(*[F.get(hashed, i + j) for j in range(length)])
 
 
+def grams_of(length: int):
+    """The hash of ``length`` words from a position on."""
+    return lambda i: gram_at(F.col("hashed"), i, length)
+
+
 def over(last: Column, value) -> Column:
     """``value(i)`` for i from 0 to ``last``; nothing if ``last`` is negative."""
     return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")), value)
@@ -72,7 +77,8 @@ def item_keys(benchmark: DataFrame, span: int, short: list[int]) -> DataFrame:
 
 def spans_near_hits(span: int, short: list[int]) -> Column:
     """(start, length, text) of the spans around each place where one of ``keys`` occurs."""
-    hashed, n = F.col("hashed"), F.col("n")
+    n = F.col("n")
+    known = lambda length: lambda i: F.array_contains("keys", grams_of(length)(i))
     text = lambda length: lambda s: F.struct(
         s.alias("start"), F.lit(length).alias("length"), F.array_join(F.slice("words", s + 1, length), " ").alias("span_text")
     )
@@ -81,7 +87,7 @@ def spans_near_hits(span: int, short: list[int]) -> Column:
     starts = F.when(n >= span, F.array_distinct(F.flatten(around))).otherwise(F.array().cast("array<int>"))
     found = [F.transform(starts, text(span))]
     for m in short:
-        places = F.filter(over(n - m, lambda i: i), lambda i, m=m: F.array_contains("keys", gram_at(hashed, i, m)))
+        places = F.filter(over(n - m, lambda i: i), known(m))
         found.append(F.transform(places, text(m)))
     return F.concat(*found)
 
@@ -105,7 +111,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = 1
     keys = stored(item_keys(benchmark, span, short), "decontamination")
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
 
-    every_short = [over(F.col("n") - m, lambda i, m=m: gram_at(F.col("hashed"), i, m)) for m in short]
+    every_short = [over(F.col("n") - m, grams_of(m)) for m in short]
     probes = F.array_distinct(F.concat(kept_grams(span), *every_short))
     probed = stored(with_grams(texts).select("doc_id", F.col("n").alias("n_words"), probes.alias("probes")), "decontamination")
     hits = probed.select("doc_id", F.explode("probes").alias("key")).join(keys, "key")

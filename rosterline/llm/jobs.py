@@ -10,9 +10,9 @@ from rosterline.llm.corpus import table
 
 # Registers by length, then language, then source.
 MIX_LEVELS = {
-    "domain": F.when(F.length("text") < 1000, "note").when(F.length("text") < 8000, "article").otherwise("book"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
+    "domain": "CASE WHEN length(text) < 1000 THEN 'note' WHEN length(text) < 8000 THEN 'article' ELSE 'book' END",
+    "lang": "lang",
+    "source": "source",
 }
 MIX_WEIGHTS = {"domain": {"note": 1.0, "article": 3.0, "book": 2.0}, "lang": {"en": 2.0}}
 
@@ -34,7 +34,7 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents picked to fill half the corpus tokens by register, language and source weights."""
     picked = mixing.mix(table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS)
-    return picked.select("doc_id", MIX_LEVELS["domain"].alias("domain"), "lang", "source", "epoch", mixing.token_count(F.col("text")).alias("tokens"))
+    return picked.select("doc_id", F.expr(MIX_LEVELS["domain"]).alias("domain"), "lang", "source", "epoch", mixing.token_count(F.col("text")).alias("tokens"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

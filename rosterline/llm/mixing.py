@@ -91,7 +91,7 @@ def leaf_cuts(counted: DataFrame, levels: list[str], weights: dict, target_share
 
 def mix(
     docs: DataFrame,
-    levels: dict[str, Column],
+    levels: dict[str, str],
     weights: dict[str, dict[str, float]] | None = None,
     target_share: float = 0.5,
     max_epochs: int = 4,
@@ -99,13 +99,13 @@ def mix(
 ) -> DataFrame:
     """The selected rows of ``docs``, once per epoch they are taken in, with the number ``epoch`` from 0.
 
-    ``levels`` gives the tree from the top: a name and an expression over
+    ``levels`` gives the tree from the top: a name and an SQL expression over
     ``docs`` for each level. ``weights`` gives weights by level and value;
     others weigh 1. The budget is ``target_share`` of all tokens, and no leaf
     is taken more than ``max_epochs`` times.
     """
     names = [f"level_{i}_{name}" for i, name in enumerate(levels)]
-    keys = [F.coalesce(column.cast("string"), F.lit("")).alias(n) for n, column in zip(names, levels.values())]
+    keys = [F.coalesce(F.expr(value).cast("string"), F.lit("")).alias(n) for n, value in zip(names, levels.values())]
     by_name = {n: (weights or {}).get(name, {}) for n, name in zip(names, levels)}
     counted = stored(docs.select("doc_id", *keys, token_count(F.col("text")).alias("tokens")), "mixing")
     cuts = leaf_cuts(counted, names, by_name, target_share, max_epochs, seed)

@@ -89,6 +89,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Where any of the columns differs from the row before; the first row counts as different."""
+    if not len(columns[0]):
+        return np.zeros(0, bool)
     return np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)]
 
 
@@ -103,7 +105,7 @@ def anchor_rows(docs: DataFrame) -> DataFrame:
         at, gram, around, doc = at[order], gram[order], around[order], doc[order]
         fresh = changes(gram, around, doc, at)
         at, gram, around, doc = at[fresh], gram[fresh], around[fresh], doc[fresh]
-        repeat = ~changes(gram, around) if len(at) else np.zeros(0, bool)
+        repeat = ~changes(gram, around)
         return {"gram": gram.view(np.int64), "around": around.view(np.int64), "doc_id": doc, "at": at.astype(np.int32), "repeat": repeat}
 
     known = utf8(docs.where(F.col("doc_id").isNotNull()))
@@ -173,6 +175,7 @@ def surroundings(docs: DataFrame, open_anchors: DataFrame) -> DataFrame:
 
 def extend_backward(rows: pa.Table) -> dict[str, np.ndarray]:
     """``doc_id``, ``start`` and ``end`` of what repeats an earlier string; rows are sorted by gram, document and position."""
+    rows = rows.filter(pa.array(changes(*(rows[c].to_numpy() for c in ("gram", "doc_id", "at")))))
     before, after = rows["before"].to_pylist(), rows["after"].to_pylist()
     left, right = np.fromiter(map(len, before), int), np.fromiter(map(len, after), int)
     padded = b"".join(b.rjust(BEFORE, b"\0") + a.ljust(LENGTH, b"\0") for b, a in zip(before, after))
