@@ -13,6 +13,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the package by path too.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
