@@ -8,12 +8,14 @@ tracking tables, stream state) write into a fresh folder under the session's
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline import session
 from rosterline.functions import codes, dates, text
-from rosterline.operators import filters
+from rosterline.operators import filters, merge
 from rosterline.plans import backfill, changes, extracts, feeds, platform, provisioning, quality, reports
 from rosterline.sources import sinks
 from rosterline.sources.tables import TableSource
@@ -22,8 +24,8 @@ from rosterline.streaming import enrollment_stream
 APPROX_DISTINCT_RSD = 0.01
 
 
-def _t(spark: SparkSession, folder: str) -> TableSource:
-    return TableSource(spark, folder)
+def _t(spark: SparkSession, folder: str, terms: Sequence[str] | None = None) -> TableSource:
+    return TableSource(spark, folder, terms)
 
 
 # SIS extract -----------------------------------------------------------------
@@ -191,7 +193,7 @@ def sections_of_new_courses(spark: SparkSession, folder: str) -> DataFrame:
 def sections_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     extract = extracts.course_extract(t.sections, t.course_catalog)
-    return feeds.sections_feed(extract, feeds.courses_feed(extract, t.lms_courses))
+    return feeds.sections_feed(extract, t.lms_courses)
 
 
 def enrollments_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,8 +216,7 @@ def delta_counts(spark: SparkSession, folder: str) -> DataFrame:
     roster = extracts.student_roster(t.registrations, t.identities, t.registration_statuses)
     extract = extracts.course_extract(t.sections, t.course_catalog)
     return feeds.delta_counts(
-        feeds.roster_users(roster), feeds.users_feed(roster, t.lms_users),
-        feeds.extract_courses(extract), feeds.courses_feed(extract, t.lms_courses),
+        feeds.roster_users(roster), t.lms_users, feeds.extract_courses(extract), t.lms_courses
     )
 
 
@@ -252,14 +253,16 @@ def shrink_guard(spark: SparkSession, folder: str) -> DataFrame:
     return provisioning.shrink_guard(modes, f.enrollments, provisioning.import_ledger(t.import_runs))
 
 
-def feed_files(spark: SparkSession, folder: str) -> DataFrame:
+def feed_files(spark: SparkSession, folder: str, terms: Sequence[str] | None = None) -> DataFrame:
+    """Write the feeds of ``terms`` (default: all) and return the manifest."""
     out = session.new_run_folder(spark, "feeds")
-    return provisioning.feed_files(spark, _t(spark, folder), out)
+    return provisioning.feed_files(spark, _t(spark, folder, terms), out)
 
 
-def provision_term(spark: SparkSession, folder: str) -> DataFrame:
+def provision_term(spark: SparkSession, folder: str, terms: Sequence[str] | None = None) -> DataFrame:
+    """Write the feeds of ``terms`` (default: all) and decide load mode and verdict of each."""
     out = session.new_run_folder(spark, "provision")
-    return provisioning.provision_terms(spark, _t(spark, folder), out)
+    return provisioning.provision_terms(spark, _t(spark, folder, terms), out)
 
 
 # Backfill ----------------------------------------------------------------------
@@ -280,8 +283,14 @@ def _scope(t: TableSource) -> DataFrame:
     return backfill.backfill_scope(_resolution(t), t.lms_courses)
 
 
-def section_tracking(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.section_tracking(_scope(_t(spark, folder)))
+def section_tracking(spark: SparkSession, folder: str, terms: Sequence[str] | None = None) -> DataFrame:
+    return backfill.section_tracking(_scope(_t(spark, folder, terms)))
+
+
+def untracked_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Active sections that the backfill can't link, with the students whose events would be rejected."""
+    t = _t(spark, folder)
+    return quality.untracked_sections(t.sections, section_tracking(spark, folder), t.registrations, t.lms_courses)
 
 
 def skipped_lms_sections(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,8 +308,8 @@ def _resolved_gathered(t: TableSource) -> DataFrame:
     return backfill.with_person_keys(gathered, t.identities)
 
 
-def enrollment_tracking(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.enrollment_tracking(_resolved_gathered(_t(spark, folder)))
+def enrollment_tracking(spark: SparkSession, folder: str, terms: Sequence[str] | None = None) -> DataFrame:
+    return backfill.enrollment_tracking(_resolved_gathered(_t(spark, folder, terms)))
 
 
 def unresolved_campus_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,16 +326,18 @@ def backfill_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_sections(spark: SparkSession, folder: str) -> DataFrame:
-    """First merge of section tracking rows into a new, empty tracking table."""
-    target = session.new_run_folder(spark, "tracking") + "/sections"
-    backfill.create_section_tracking_table(spark, target)
+    """Add new section tracking rows to the tracking table kept for ``folder``; a second run adds none."""
+    target = session.kept_folder(spark, folder, "section_tracking")
+    if not merge.table_exists(spark, target):
+        backfill.create_section_tracking_table(spark, target)
     return backfill.merge_sections(spark, section_tracking(spark, folder), target, dry_run=False)
 
 
 def merge_enrollments(spark: SparkSession, folder: str) -> DataFrame:
-    """First live merge of enrollment tracking rows into a new, empty tracking table."""
-    target = session.new_run_folder(spark, "tracking") + "/enrollments"
-    backfill.create_enrollment_tracking_table(spark, target)
+    """Add new enrollment tracking rows to the tracking table kept for ``folder``; a second run adds none."""
+    target = session.kept_folder(spark, folder, "enrollment_tracking")
+    if not merge.table_exists(spark, target):
+        backfill.create_enrollment_tracking_table(spark, target)
     return backfill.merge_enrollments(spark, enrollment_tracking(spark, folder), target, dry_run=False)
 
 
@@ -346,9 +357,9 @@ def critical_courses(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpublished_report(spark: SparkSession, folder: str) -> DataFrame:
     """The detailed report, also written as one JSON document per platform term."""
-    report = reports.unpublished_report(_t(spark, folder).lms_courses)
+    report = reports.unpublished_report(_t(spark, folder).lms_courses).cache()
     out = session.new_run_folder(spark, "reports") + "/unpublished"
-    sinks.write_json_report(
+    sinks.write_json_arrays(
         report, out, "enrollment_term_id", [F.coalesce(F.col("name"), F.lit("")), F.col("id")]
     )
     return report
@@ -374,6 +385,18 @@ def section_date_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return changes.section_date_rejects(_t(spark, folder).section_date_requests)
 
 
+def section_date_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the platform accepted each requested section date change."""
+    t = _t(spark, folder)
+    return changes.section_date_outcomes(t.section_date_requests, t.update_results)
+
+
+def course_end_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the platform applied the new end date of each course of the change set."""
+    t = _t(spark, folder)
+    return changes.course_end_outcomes(changes.course_end_changes(t.lms_courses), t.update_results)
+
+
 def update_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return changes.update_outcomes(changes.section_update_results(t.section_date_requests, t.lms_courses))
@@ -409,6 +432,15 @@ def enrollment_listing(spark: SparkSession, folder: str) -> DataFrame:
     return platform.flatten_enrollments(_t(spark, folder).lms_enrollments)
 
 
+def section_listing(
+    spark: SparkSession, folder: str, course_id: int | str = 4100000000, section_id: int | str | None = 5200000002
+) -> DataFrame:
+    """Enrollments of one course or section, also saved as one JSON document."""
+    listing = platform.section_listing(_t(spark, folder).lms_enrollments, course_id, section_id).cache()
+    sinks.write_json_arrays(listing, session.new_run_folder(spark, "listings"), "course_id", ["enrollment_id"])
+    return listing
+
+
 def listing_preview(spark: SparkSession, folder: str) -> DataFrame:
     return platform.listing_preview(_t(spark, folder).lms_enrollments)
 
@@ -472,5 +504,5 @@ def enrollment_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = session.new_run_folder(spark, "stream")
     paths = enrollment_stream.StreamPaths(output=f"{run}/feed", checkpoint=f"{run}/checkpoint")
     return enrollment_stream.run_to_completion(
-        spark, folder, t.identities, t.registration_statuses, paths, file_glob="registrations.parquet"
+        spark, t.path("registrations"), t.identities, t.registration_statuses, paths
     )

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterline.functions import text
-from rosterline.operators.joins import bounded_broadcast
 
 
 def counting_status_codes(statuses: DataFrame) -> DataFrame:
@@ -21,10 +20,10 @@ def counting_status_codes(statuses: DataFrame) -> DataFrame:
 def counted_registrations(registrations: DataFrame, statuses: DataFrame) -> DataFrame:
     """Registrations with a status code that counts ('Y' in the status table).
 
-    The status table is a code table, so it is broadcast behind a row check;
+    The status table is a code table, so Spark broadcasts it;
     a semi-join keeps every registration row exactly once.
     """
-    codes = bounded_broadcast(counting_status_codes(statuses))
+    codes = counting_status_codes(statuses)
     regs = registrations.where(F.col("rsts_code").isNotNull())
     return regs.join(codes, regs["rsts_code"] == codes["code"], "left_semi")
 

@@ -1,8 +1,8 @@
 """Joins of the SIS extract and the platform snapshots.
 
-Broadcast is used only behind an explicit row-count check
-(:func:`bounded_broadcast`); anything larger takes a shuffle join, where
-adaptive execution can still split skewed partitions.
+No join is hinted. Spark broadcasts a side by its size in bytes, as it does
+the code tables; larger sides take a shuffle join, where adaptive execution
+can split skewed partitions.
 """
 
 from __future__ import annotations
@@ -10,34 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-_fit_decisions: dict[tuple[int, int], bool] = {}
-
-
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows; the answer is remembered per logical
-    plan so a table checked once is not scanned again.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _fit_decisions:
-        _fit_decisions[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _fit_decisions[key]
-
-
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, size_of: DataFrame | None = None
-) -> DataFrame:
-    """Hint ``df`` for broadcast only if it (or ``size_of``, a table it is
-    derived from by filters and projections) has at most ``max_rows`` rows.
-    Otherwise the join planner keeps a shuffle join."""
-    probe = df if size_of is None else size_of
-    return F.broadcast(df) if fits_in(probe, max_rows) else df
-
-
 def registration_join(counted: DataFrame, current: DataFrame) -> DataFrame:
     """Counted registrations with every current identity of the person."""
     ids = current.select("pidm", "id", "first_name", "mi", "last_name")
@@ -70,7 +42,7 @@ def with_catalog_in_force(sections: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``in_force`` (the catalog rows at the greatest eff_term <= term_code,
     ties all kept, possibly empty) and ``future_version`` (a version with
     eff_term > term_code exists). Terms compare as strings."""
-    versions = bounded_broadcast(catalog_versions(catalog), size_of=catalog)
+    versions = catalog_versions(catalog)
     joined = sections.join(versions, ["subj_code", "crse_numb"], "left")
     all_versions = F.coalesce(F.col("versions"), F.array().cast("array<struct<eff_term:string,title:string>>"))
     eligible = F.filter(all_versions, lambda v: v["eff_term"] <= F.col("term_code"))

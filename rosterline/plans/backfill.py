@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import ids
 from rosterline.operators import filters, merge
-from rosterline.operators.joins import bounded_broadcast
 from rosterline.sources import schemas
 
 TRACKED_ENROLLMENT_TYPES = ("StudentEnrollment", "TeacherEnrollment")
@@ -35,7 +34,6 @@ def resolve_term(terms: DataFrame, lms_terms: DataFrame) -> DataFrame:
         .groupBy(F.col("sis_term_id").alias("term"))
         .agg(F.min("id").alias("lms_term_id"))
     )
-    active = bounded_broadcast(active, size_of=lms_terms)
     return terms.join(active, "term", "left").select(
         "term", "lms_term_id", F.col("lms_term_id").isNotNull().alias("resolved")
     )
@@ -83,7 +81,7 @@ def backfill_scope(resolution: DataFrame, lms_courses: DataFrame) -> DataFrame:
         F.col("term").alias("T"), F.col("lms_term_id").alias("enrollment_term_id")
     )
     sections = platform_sections(lms_courses)
-    scoped = sections.join(bounded_broadcast(resolved, size_of=resolution), "enrollment_term_id", "inner")
+    scoped = sections.join(resolved, "enrollment_term_id", "inner")
     return scoped.withColumn("p", ids.parse_section_id(F.col("sis_section_id")))
 
 

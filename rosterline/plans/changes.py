@@ -76,6 +76,46 @@ def section_date_rejects(requests: DataFrame) -> DataFrame:
     )
 
 
+def _latest_answers(results: DataFrame, kind: str, keys: list[str]) -> DataFrame:
+    """The last answer per change as ``answer``; NULL dates count as blank."""
+    dated = results.where(F.col("kind") == kind).withColumns(
+        {c: F.coalesce(c, F.lit("")) for c in ("start_at", "end_at")}
+    )
+    return dated.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        F.max(F.struct("result_id", "ok", "detail")).alias("answer")
+    )
+
+
+def _outcome() -> F.Column:
+    """A call that broke off (no ``ok``) has failed."""
+    return (
+        F.when(F.col("answer").isNull(), F.lit("unanswered"))
+        .when(F.col("answer.ok"), F.lit("applied"))
+        .otherwise(F.lit("failed"))
+    )
+
+
+def section_date_outcomes(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per request with what the platform answered; rejected requests are 'skipped'."""
+    answers = _latest_answers(results, "section", ["id", "start_at", "end_at"]).toDF("__a", "__b", "__c", "answer")
+    t = _trimmed_requests(requests).withColumn("__reason", _reject_reason())
+    same = (F.col("__id") == F.col("__a")) & (F.col("__start") == F.col("__b")) & (F.col("__end") == F.col("__c"))
+    return t.join(answers, same & F.col("__reason").isNull(), "left").select(
+        "lms_section_id", "sectionStartDate", "sectionEndDate",
+        F.when(F.col("__reason").isNotNull(), F.lit("skipped")).otherwise(_outcome()).alias("outcome"),
+        F.col("answer.detail").alias("detail"),
+    )
+
+
+def course_end_outcomes(course_changes: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per course of the change set with what the platform answered to that end date."""
+    answers = _latest_answers(results, "course", ["id", "end_at"])
+    same = (F.col("id").cast("string") == F.col("__id")) & (F.col("end_at") == F.col("__end_at"))
+    return course_changes.join(answers, same, "left").select(
+        "id", "course_code", "name", _outcome().alias("outcome"), F.col("answer.detail").alias("detail")
+    )
+
+
 def section_update_results(requests: DataFrame, lms_courses: DataFrame) -> DataFrame:
     """What applying the request file to the platform snapshot would do, per request row.
 

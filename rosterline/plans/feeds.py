@@ -101,15 +101,14 @@ def sections_of_new_courses(course_extract: DataFrame, lms_courses: DataFrame) -
     return rows.join(fresh, ["term_id", "course_id"], "left_semi").select("term_id", "section_id", "course_id")
 
 
-def sections_feed(course_extract: DataFrame, courses_feed_rows: DataFrame) -> DataFrame:
-    """Section feed: sections of the courses the courses feed creates, one per (term, section)."""
-    rows = course_extract.select(
+def sections_feed(course_extract: DataFrame, lms_courses: DataFrame) -> DataFrame:
+    """Section feed: sections of courses the platform doesn't have yet, one per (term, section)."""
+    rows = course_extract.where(F.col("term_id").isNotNull() & F.col("course_id").isNotNull()).select(
         "term_id", "section_id", "course_id", F.col("short_name").alias("name"), "status",
         "start_date", "end_date", "integration_id",
     )
-    created = courses_feed_rows.select("term_id", "course_id")
-    kept = rows.join(created, ["term_id", "course_id"], "left_semi").select(*rows.columns)
-    return one_row_per_key(kept, ["term_id", "section_id"])
+    created = joins.not_in_keys(rows, "course_id", existing_course_ids(lms_courses), "sis_course_id")
+    return one_row_per_key(created, ["term_id", "section_id"])
 
 
 def enrollments_feed(enrollment_extract: DataFrame) -> DataFrame:
@@ -147,21 +146,22 @@ def role_counts(enrollments_feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def delta_counts(users_before: DataFrame, users_after: DataFrame,
-                 courses_before: DataFrame, courses_after: DataFrame) -> DataFrame:
+def delta_counts(users: DataFrame, lms_users: DataFrame, courses: DataFrame, lms_courses: DataFrame) -> DataFrame:
     """Per term and feed: rows before the platform diff, rows skipped and rows kept.
 
-    Counts are aggregated per side first, so only one row per term is joined.
+    ``users`` and ``courses`` are the rows before the diff; each is read once
+    and counted with and without a match on the platform.
     """
-    def side(before: DataFrame, after: DataFrame, term_col: str, feed: str) -> DataFrame:
-        b = before.groupBy(F.col(term_col).alias("term")).agg(F.count(F.lit(1)).alias("before"))
-        a = after.groupBy(F.col(term_col).alias("term")).agg(F.count(F.lit(1)).alias("remaining"))
-        return b.join(a, "term", "left").select(
-            "term", F.lit(feed).alias("feed"), "before",
-            (F.col("before") - F.coalesce(F.col("remaining"), F.lit(0))).alias("skipped"),
-            F.coalesce(F.col("remaining"), F.lit(0)).alias("remaining"),
+    def side(rows: DataFrame, term: str, key: str, existing: DataFrame, feed: str) -> DataFrame:
+        known = existing.toDF("__key").where(F.col("__key").isNotNull()).distinct()
+        matched = rows.select(term, key).join(known, F.col(key) == F.col("__key"), "left")
+        return matched.groupBy(F.col(term).alias("term")).agg(
+            F.lit(feed).alias("feed"),
+            F.count(F.lit(1)).alias("before"),
+            F.count("__key").alias("skipped"),
+            F.count_if(F.col("__key").isNull()).alias("remaining"),
         )
 
-    return side(users_before, users_after, "term_code", "users").unionByName(
-        side(courses_before, courses_after, "term_id", "courses")
+    return side(users, "term_code", "user_id", existing_user_ids(lms_users), "users").unionByName(
+        side(courses, "term_id", "course_id", existing_course_ids(lms_courses), "courses")
     )

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.operators.joins import bounded_broadcast
 
 PREVIEW_ROWS = 10
 
@@ -32,7 +31,7 @@ def term_course_snapshot(lms_courses: DataFrame, lms_terms: DataFrame) -> DataFr
     courses = courses.withColumn(
         "section_count", F.when(F.col("section_count") < 0, F.lit(0)).otherwise(F.col("section_count"))
     )
-    return courses.join(bounded_broadcast(terms, size_of=lms_terms), "enrollment_term_id", "left").select(
+    return courses.join(terms, "enrollment_term_id", "left").select(
         "id", "enrollment_term_id", "sis_term_id", "name", "course_code", "sis_course_id", "workflow_state",
         "section_count",
     )
@@ -50,13 +49,20 @@ def flatten_enrollments(lms_enrollments: DataFrame) -> DataFrame:
     )
 
 
-def section_listing(lms_enrollments: DataFrame, section_id) -> DataFrame:
-    """Enrollments of one section; the id is compared as a number, so text that is
-    not one (or has a fraction) matches nothing."""
-    wanted = F.lit(section_id).cast("string")
-    as_number = wanted.try_cast("double")
-    return flatten_enrollments(lms_enrollments).where(
-        F.col("course_section_id").cast("double") == as_number
+def whole_number(value: int | str | None) -> Column:
+    """An id given as a number or text, exact at any size; NULL if it is no whole number."""
+    given = F.trim(F.lit(value).cast("string"))
+    return F.when(given.rlike(r"^[0-9]{1,38}$"), given.try_cast("decimal(38,0)"))
+
+
+def section_listing(lms_enrollments: DataFrame, course_id: int | str, section_id: int | str | None = None) -> DataFrame:
+    """Enrollments of one course, or of one of its sections. Text that is no whole number matches nothing."""
+    rows = lms_enrollments.where(F.col("course_id").cast("decimal(38,0)") == whole_number(course_id))
+    if section_id is not None:
+        rows = rows.where(F.col("course_section_id").cast("decimal(38,0)") == whole_number(section_id))
+    return flatten_enrollments(rows).select(
+        "enrollment_id", "course_id", "course_section_id", "user_id", "type", "enrollment_state",
+        "invitation_accepted", "sis_user_id", "html_url", "user_name", "user_sis_user_id",
     )
 
 

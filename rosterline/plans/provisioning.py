@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterline.operators.joins import bounded_broadcast
 from rosterline.plans import extracts, feeds
 from rosterline.sources import sinks
 from rosterline.sources.tables import TableSource
@@ -79,7 +78,7 @@ def build_feeds(t: TableSource, email_domain: str | None = None) -> TermFeeds:
         roster_terms=roster.select(F.col("term_code").alias("term")).distinct(),
         users=feeds.users_feed(roster, t.lms_users).withColumnRenamed("term_code", "term"),
         courses=courses.withColumn("term", F.col("term_id")),
-        sections=feeds.sections_feed(course_rows, courses).withColumn("term", F.col("term_id")),
+        sections=feeds.sections_feed(course_rows, t.lms_courses).withColumn("term", F.col("term_id")),
         enrollments=feeds.enrollments_feed_from_pairs(enrollment_pairs),
     )
 
@@ -114,16 +113,6 @@ def import_ledger(import_runs: DataFrame) -> DataFrame:
     return last.select("term", "r.run_id", "r.enrollment_rows", "r.created_at")
 
 
-def append_to_ledger(import_runs: DataFrame, ledger_path: str) -> None:
-    """Append one ledger row per successful import that carried an enrollment feed."""
-    ok = import_runs.where(
-        F.col("term").isNotNull()
-        & F.col("workflow_state").isin(*SUCCESSFUL_IMPORT_STATES)
-        & F.col("enrollment_rows").isNotNull()
-    )
-    ok.select("term", "run_id", "enrollment_rows", "created_at").write.mode("append").parquet(ledger_path)
-
-
 def shrink_guard(
     modes: DataFrame,
     enrollments_feed_rows: DataFrame,
@@ -174,17 +163,10 @@ def feed_columns() -> dict[str, list[str]]:
     }
 
 
-def feed_lines(f: TermFeeds, scope: DataFrame) -> DataFrame:
-    """All four feeds as CSV text lines (feed, term, value), limited to ``scope`` terms."""
-    frames = f.by_name()
-    parts = [
-        frames[name].select(F.lit(name).alias("feed"), "term", sinks.csv_line(cols).alias("value"))
-        for name, cols in feed_columns().items()
-    ]
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    return lines.join(bounded_broadcast(scope.select("term").distinct()), "term", "left_semi")
+def file_order(name: str) -> list[str]:
+    """Columns that the rows of a feed file are sorted by; enrollments go section by section and role by role."""
+    columns = feed_columns()[name]
+    return ["section_id", "role", "user_id", "status"] if name == "enrollments" else columns
 
 
 def write_feed_files(
@@ -193,31 +175,27 @@ def write_feed_files(
     """Write each non-empty feed of each roster term (optionally only ``terms``)
     and return this run's id and manifest rows (term, feed, rows, path, run_id).
 
-    All feeds of all terms are written by one job, one file per (feed, term).
-    The manifest is appended after the files, and a completion marker per
-    term after the manifest.
+    Every file is a CSV with header in a fixed order of rows, so that equal feeds
+    give equal files. The manifest is appended after the files, and a completion
+    marker per term after the manifest. Callers persist ``f``, whose feeds are
+    read for the files and for their counts.
     """
     run_id = uuid.uuid4().hex
-    own_scope = terms is not None
-    scope = f.roster_terms.join(terms.select("term"), "term", "left_semi") if own_scope else f.roster_terms
-    if own_scope:
-        scope = scope.persist(StorageLevel.MEMORY_AND_DISK)
-    lines = feed_lines(f, scope).persist(StorageLevel.MEMORY_AND_DISK)
+    scope = f.roster_terms if terms is None else f.roster_terms.join(terms.select("term"), "term", "left_semi")
     path = f"{out_root}/{run_id}"
-    headers = {name: ",".join(cols) for name, cols in feed_columns().items()}
-    sinks.write_text_files_with_header(lines, path, ["feed", "term"], "feed", headers)
-    manifest = lines.groupBy("term", "feed").agg(F.count(F.lit(1)).alias("rows")).select(
-        "term", "feed", "rows",
-        F.concat(F.lit(f"{path}/feed="), F.col("feed"), F.lit("/term="), F.col("term")).alias("path"),
-        F.lit(run_id).alias("run_id"),
-    )
+    manifest = None
+    for name, columns in feed_columns().items():
+        rows = f.by_name()[name].join(scope, "term", "left_semi")
+        sinks.write_partitioned_csv(rows, f"{path}/{name}", columns, "term", file_order(name))
+        counts = _count_per_term(rows, "rows").select(
+            "term", F.lit(name).alias("feed"), "rows",
+            F.concat(F.lit(f"{path}/{name}/term="), F.col("term")).alias("path"), F.lit(run_id).alias("run_id"),
+        )
+        manifest = counts if manifest is None else manifest.unionByName(counts)
     manifest.coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
-    lines.unpersist()
     scope.select("term", F.lit(run_id).alias("run_id")).coalesce(1).write.mode("append").parquet(
         f"{out_root}/_complete"
     )
-    if own_scope:
-        scope.unpersist()
     return run_id, read_manifest(spark, out_root).where(F.col("run_id") == run_id)
 
 
@@ -235,7 +213,9 @@ def completed_terms(spark: SparkSession, out_root: str) -> DataFrame:
 
 def feed_files(spark: SparkSession, t: TableSource, out_root: str) -> DataFrame:
     """Write every term's feeds and return the manifest (term, feed, rows)."""
-    _, written = write_feed_files(spark, build_feeds(t), out_root)
+    f = build_feeds(t).persist()
+    _, written = write_feed_files(spark, f, out_root)
+    f.unpersist()
     return written.select("term", "feed", "rows")
 
 
@@ -243,12 +223,13 @@ def resume_feed_files(spark: SparkSession, t: TableSource, out_root: str) -> Dat
     """Finish an interrupted run: write feeds only for terms without a completion
     marker, then return the whole manifest with ``resumed`` true for rows
     written now. A second call writes nothing."""
-    f = build_feeds(t)
+    f = build_feeds(t).persist()
     done = completed_terms(spark, out_root).checkpoint(eager=True)
     missing = f.roster_terms.join(done, "term", "left_anti").checkpoint(eager=True)
     run_id = None
     if not missing.isEmpty():
         run_id, _ = write_feed_files(spark, f, out_root, terms=missing)
+    f.unpersist()
     manifest = read_manifest(spark, out_root)
     resumed = (F.col("run_id") == F.lit(run_id)) if run_id else F.lit(False)
     return manifest.select("term", "feed", "rows", F.coalesce(resumed, F.lit(False)).alias("resumed"))

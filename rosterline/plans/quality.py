@@ -77,7 +77,7 @@ def identity_conflicts(identities: DataFrame) -> DataFrame:
 
 
 def registration_status_mix(registrations: DataFrame, statuses: DataFrame) -> DataFrame:
-    codes = joins.bounded_broadcast(filters.counting_status_codes(statuses), size_of=statuses)
+    codes = filters.counting_status_codes(statuses)
     mix = registrations.groupBy("term_code", "rsts_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("pidm").alias("students")
     )
@@ -169,3 +169,20 @@ def orphan_lms_courses(lms_courses: DataFrame, course_extract: DataFrame) -> Dat
     live = lms_courses.where((F.col("workflow_state") != "deleted") & filters.non_blank("sis_course_id"))
     rows = live.select("id", "sis_course_id", "workflow_state", "enrollment_term_id").distinct()
     return rows.join(extract_ids, rows["sis_course_id"] == extract_ids["course_id"], "left_anti")
+
+
+def untracked_sections(
+    sections: DataFrame, tracking: DataFrame, registrations: DataFrame, lms_courses: DataFrame
+) -> DataFrame:
+    """Active sections without a tracking row, their students, and whether the platform has their course."""
+    key = ["term_code", "crn"]
+    tracked = tracking.select(F.col("term").alias("term_code"), "crn").distinct()
+    active = sections.where(F.col("ssts_code") == "A").distinct().join(tracked, key, "left_anti")
+    enrolled = registrations.where(F.col("rsts_code").isin("RE", "RW")).groupBy(*key).agg(
+        F.count_distinct("pidm").alias("students")
+    )
+    known = lms_courses.select(F.col("sis_course_id").alias("__course")).where(F.col("__course").isNotNull()).distinct()
+    course = ids.course_id(*[F.col(c) for c in ("term_code", "subj_code", "crse_numb", "seq_numb", "crn")])
+    return active.join(enrolled, key, "left").join(known, course == F.col("__course"), "left").select(
+        *key, F.coalesce("students", F.lit(0)).alias("students"), F.col("__course").isNotNull().alias("course_exists")
+    )

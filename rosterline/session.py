@@ -8,6 +8,7 @@ can be replaced without losing state.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,3 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/rosterline/{purpose}/{uuid.uuid4().hex}"
+
+
+def kept_folder(spark: SparkSession, source: str, purpose: str) -> str:
+    """The folder under the checkpoint root that holds ``purpose`` for one source from run to run."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/rosterline/kept/{name}/{purpose}"

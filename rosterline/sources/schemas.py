@@ -155,6 +155,17 @@ TRACKED_ENROLLMENTS = T.StructType([
     T.StructField("url", S),
 ])
 
+UPDATE_RESULTS = T.StructType([
+    T.StructField("result_id", L),
+    T.StructField("kind", S),
+    T.StructField("id", S),
+    T.StructField("start_at", S),
+    T.StructField("end_at", S),
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("detail", S),
+    T.StructField("applied_at", TS),
+])
+
 TABLES: dict[str, T.StructType] = {
     "registrations": REGISTRATIONS,
     "identities": IDENTITIES,
@@ -168,4 +179,5 @@ TABLES: dict[str, T.StructType] = {
     "lms_users": LMS_USERS,
     "import_runs": IMPORT_RUNS,
     "section_date_requests": SECTION_DATE_REQUESTS,
+    "update_results": UPDATE_RESULTS,
 }

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -30,15 +30,16 @@ FEED_CSV_OPTIONS = {
 }
 
 
-def write_partitioned_csv(df: DataFrame, path: str, columns: Sequence[str], partition_col: str) -> None:
+def write_partitioned_csv(df: DataFrame, path: str, columns: Sequence[str], partition_col: str, order_by: Sequence[str] = ()) -> None:
     """Write ``columns`` as one header CSV file per value of ``partition_col``.
 
     Rows are hash-partitioned by that column first so each value is written
-    by exactly one task into ``<path>/<partition_col>=<value>/``.
+    by exactly one task into ``<path>/<partition_col>=<value>/``, sorted by ``order_by``.
     """
     out = df.select(F.col(partition_col), *columns)
     (
         out.repartition(F.col(partition_col))
+        .sortWithinPartitions(partition_col, *order_by)
         .write.mode("errorifexists")
         .options(**FEED_CSV_OPTIONS)
         .partitionBy(partition_col)
@@ -46,40 +47,6 @@ def write_partitioned_csv(df: DataFrame, path: str, columns: Sequence[str], part
     )
 
 
-def csv_line(columns: Sequence[str]) -> F.Column:
-    """One CSV record (no line break) of ``columns`` in the feed dialect."""
-    options = {k: v for k, v in FEED_CSV_OPTIONS.items() if k not in ("header", "encoding")}
-    return F.to_csv(F.struct(*columns), options)
-
-
-def write_text_files_with_header(
-    lines: DataFrame, path: str, partition_cols: Sequence[str], header_by: str, headers: dict[str, str]
-) -> None:
-    """Write ``value`` lines as one text file per ``partition_cols`` group, each
-    starting with the header line for its ``header_by`` value.
-
-    Every group is hash-partitioned to one task; a header row is added per
-    group and sorted first within the task, so each file is written in one
-    pass without collecting anything.
-    """
-    header_text = None
-    for key, text in headers.items():
-        cond = F.col(header_by) == key
-        header_text = F.when(cond, F.lit(text)) if header_text is None else header_text.when(cond, F.lit(text))
-    groups = lines.select(*partition_cols).distinct()
-    head = groups.select(*partition_cols, F.lit(0).alias("__kind"), header_text.alias("value"))
-    body = lines.select(*partition_cols, F.lit(1).alias("__kind"), "value")
-    (
-        head.unionByName(body)
-        .repartition(*partition_cols)
-        .sortWithinPartitions(*partition_cols, "__kind")
-        .select(*partition_cols, "value")
-        .write.mode("errorifexists")
-        .partitionBy(*partition_cols)
-        .text(path)
-    )
-
-
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read feed files back as text columns (empty fields as '')."""
     return (
@@ -90,19 +57,15 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_json_report(df: DataFrame, path: str, partition_col: str, order_by: Sequence) -> None:
-    """One JSON Lines document per value of ``partition_col``, rows in ``order_by`` order.
-
-    Nothing is written for a value without rows.
-    """
-    (
-        df.repartition(F.col(partition_col))
-        .sortWithinPartitions(F.col(partition_col), *order_by)
-        .write.mode("errorifexists")
-        .option("ignoreNullFields", "false")
-        .partitionBy(partition_col)
-        .json(path)
-    )
+def write_json_arrays(df: DataFrame, path: str, group_by: str, order_by: Sequence) -> None:
+    """One JSON array per value of ``group_by``, its rows in ``order_by`` order; nothing for a value without rows."""
+    ranked = Window.partitionBy(group_by).orderBy(*order_by)
+    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    opening = F.when(F.row_number().over(ranked) == 1, "[").otherwise(",")
+    closing = F.when(F.lead(F.lit(1)).over(ranked).isNull(), "]").otherwise("")
+    lines = df.select(F.col(group_by).alias("__group"), F.row_number().over(ranked).alias("__at"), F.concat(opening, record, closing).alias("value"))
+    ordered = lines.repartition("__group").sortWithinPartitions("__group", "__at")
+    ordered.select(F.col("__group").alias(group_by), "value").write.mode("errorifexists").partitionBy(group_by).text(path)
 
 
 def new_version() -> str:

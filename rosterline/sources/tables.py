@@ -7,6 +7,8 @@ table is only selected and cast here, never materialized.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +39,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class TableSource:
-    """The tables of one extract, read from a folder of Parquet files."""
+    """The tables of one extract, read from a folder of Parquet files.
+
+    With ``terms``, tables that have a ``term_code`` give the rows of those terms only; the filter reaches the scan.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, terms: Sequence[str] | None = None):
+        self.terms = terms
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
@@ -51,7 +57,10 @@ class TableSource:
         if name not in self._frames:
             schema = schemas.TABLES[name]
             raw = self.spark.read.parquet(self.path(name))
-            self._frames[name] = conform(raw, schema)
+            rows = conform(raw, schema)
+            if self.terms is not None and "term_code" in rows.columns:
+                rows = rows.where(F.col("term_code").isin(*self.terms))
+            self._frames[name] = rows
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

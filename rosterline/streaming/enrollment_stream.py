@@ -1,11 +1,10 @@
 """Student enrollment feed kept current while registrations arrive as a stream.
 
 Registrations are read as an append-only file stream; identities and
-status codes are static tables joined to every micro-batch. The stream
-emits each (section, user, active-flag) at most once (streaming dedup keeps
-one state row per distinct triple) into an exactly-once Parquet file sink.
-The current feed is then one small aggregation over that sink: a pair is
-'active' when any of its rows was. Restarting from the checkpoint neither
+status codes are static tables joined to every micro-batch. The stream keeps
+no state: it emits (section, user, active-flag) rows into an exactly-once
+Parquet file sink, and the current feed is one aggregation over that sink: a
+pair is 'active' when any of its rows was. Restarting from the checkpoint neither
 loses nor repeats rows: the file source remembers which files it read, and
 the file sink commits each micro-batch once.
 """
@@ -20,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterline.functions import codes, ids
 from rosterline.operators import filters
-from rosterline.operators.joins import bounded_broadcast
 from rosterline.sources import schemas
 
 
@@ -33,48 +31,43 @@ class StreamPaths:
 
 
 def registration_stream(
-    spark: SparkSession, source_dir: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Registrations from a folder of Parquet files, or from a table that is one file."""
     reader = spark.readStream.schema(schemas.REGISTRATIONS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")  # a pattern may match a file, a plain path must be a folder
 
 
 def student_pairs(registrations: DataFrame, identities: DataFrame, statuses: DataFrame) -> DataFrame:
-    """(section_id, user_id, active) of counted registrations, deduplicated over the stream."""
-    counted_codes = bounded_broadcast(filters.counting_status_codes(statuses), size_of=statuses)
+    """(section_id, user_id, active) of counted registrations."""
+    counted_codes = filters.counting_status_codes(statuses)
     regs = registrations.where(F.col("rsts_code").isNotNull())
     counted = regs.join(counted_codes, regs["rsts_code"] == counted_codes["code"], "left_semi")
     current = filters.current_identities(identities).select("pidm", "id")
-    return (
-        counted.join(current, "pidm", "inner")
-        .select(
-            ids.section_id(F.col("term_code"), F.col("crn")).alias("section_id"),
-            F.col("id").alias("user_id"),
-            (codes.registration_status(F.col("rsts_code")) == "active").alias("active"),
-        )
-        .dropDuplicates(["section_id", "user_id", "active"])
+    return counted.join(current, "pidm", "inner").select(
+        ids.section_id(F.col("term_code"), F.col("crn")).alias("section_id"),
+        F.col("id").alias("user_id"),
+        (codes.registration_status(F.col("rsts_code")) == "active").alias("active"),
     )
 
 
 def start(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     identities: DataFrame,
     statuses: DataFrame,
     paths: StreamPaths,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream. With ``available_now`` it processes what has landed and stops."""
     pairs = student_pairs(
-        registration_stream(spark, source_dir, file_glob, max_files_per_trigger), identities, statuses
+        registration_stream(spark, source, max_files_per_trigger), identities, statuses
     )
     writer = (
         pairs.writeStream.format("parquet")
@@ -99,11 +92,11 @@ def current_feed(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_to_completion(
-    spark: SparkSession, source_dir: str, identities: DataFrame, statuses: DataFrame, paths: StreamPaths,
-    *, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, identities: DataFrame, statuses: DataFrame, paths: StreamPaths,
+    *, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every landed file (resuming from the checkpoint) and return the feed."""
-    q = start(spark, source_dir, identities, statuses, paths, file_glob=file_glob,
+    q = start(spark, source, identities, statuses, paths,
               max_files_per_trigger=max_files_per_trigger, available_now=True)
     q.awaitTermination()
     if q.exception() is not None:
