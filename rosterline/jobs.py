@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rosterline import session
 from rosterline.functions import codes, dates, text
 from rosterline.operators import filters, merge
-from rosterline.plans import backfill, changes, extracts, feeds, platform, provisioning, quality, reports
+from rosterline.plans import backfill, changes, daily, extracts, feeds, platform, provisioning, quality, reports
 from rosterline.sources import sinks
 from rosterline.sources.tables import TableSource
 from rosterline.streaming import enrollment_stream
@@ -318,7 +318,8 @@ def unresolved_campus_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_stats(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    resolution = _resolution(t)
+    session.checkpoint_root(spark)
+    resolution = _resolution(t).checkpoint()  # a row per term, used in every count
     scope = backfill.backfill_scope(resolution, t.lms_courses)
     tracked = backfill.section_tracking(scope)
     gathered = backfill.with_person_keys(backfill.gathered_enrollments(tracked, t.lms_enrollments), t.identities)
@@ -341,6 +342,16 @@ def merge_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.merge_enrollments(spark, enrollment_tracking(spark, folder), target, dry_run=False)
 
 
+def run_terms(spark: SparkSession, folder: str, terms: Sequence[str] = ("202620",)) -> DataFrame:
+    """The daily run for chosen terms, into new feed files and new tracking tables."""
+    out = session.new_run_folder(spark, "daily")
+    backfill.create_section_tracking_table(spark, f"{out}/section_tracking")
+    backfill.create_enrollment_tracking_table(spark, f"{out}/enrollment_tracking")
+    return daily.run_terms(
+        spark, folder, terms, f"{out}/feeds", f"{out}/section_tracking", f"{out}/enrollment_tracking"
+    )
+
+
 # Platform reports and change sets ----------------------------------------------
 
 def unpublished_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,3 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[str] =
         return df.select(*keys).distinct()
     picked = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("__row"))
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest]).select(*df.columns)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact duplicate rows removed (``SELECT DISTINCT``)."""
-    return df.distinct()

@@ -46,16 +46,6 @@ def unresolved_term_errors(resolution: DataFrame) -> DataFrame:
     )
 
 
-def raise_on_unresolved(resolution: DataFrame) -> DataFrame:
-    """The resolution, failing the job at run time if any term is unresolved."""
-    return resolution.withColumn(
-        "resolved",
-        F.when(F.col("resolved"), F.col("resolved")).otherwise(
-            F.raise_error(F.concat(F.lit("unresolved SIS term: "), F.coalesce(F.col("term"), F.lit("NULL"))))
-        ).cast("boolean"),
-    )
-
-
 def platform_sections(lms_courses: DataFrame) -> DataFrame:
     """One row per (course, section element) of the course snapshot; repeated course rows once."""
     exploded = lms_courses.select(

@@ -26,11 +26,6 @@ def term_prefix_courses(lms_courses: DataFrame) -> DataFrame:
     )
 
 
-def courses_of_term(lms_courses: DataFrame, term: str) -> DataFrame:
-    """Courses whose SIS course id starts with ``term`` (case-sensitive); NULL ids skipped."""
-    return term_prefix_courses(lms_courses).where(F.startswith(F.col("sis_course_id"), F.lit(term)))
-
-
 def course_end_changes(lms_courses: DataFrame, term: str = DEFAULT_TERM, end_at: str = DEFAULT_END_AT) -> DataFrame:
     """One update per course of ``term``: the new end date and date-restricted enrollment."""
     sis = F.col("sis_course_id")

@@ -45,8 +45,9 @@ def unpublished_courses(lms_courses: DataFrame, target: dt.date = DEFAULT_TARGET
 
 
 def unpublished_summary(lms_courses: DataFrame, target: dt.date = DEFAULT_TARGET_DATE) -> DataFrame:
-    courses = unpublished_courses(lms_courses, target)
-    n = F.size("matching")
+    unpublished = with_matching_sections(lms_courses.where(F.col("workflow_state") == UNPUBLISHED), target)
+    n = F.col("n")  # copies of a course are dropped as these few columns, without its nested sections
+    courses = unpublished.select("id", "enrollment_term_id", F.size("matching").alias("n")).distinct()
     return courses.groupBy("enrollment_term_id").agg(
         F.count(F.lit(1)).alias("unpublished_courses"),
         F.count_if(n > 0).alias("courses_with_matching_sections"),

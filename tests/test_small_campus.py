@@ -114,6 +114,16 @@ def test_one_term_is_that_part_of_all_terms(spark):
     assert "PushedFilters: [IsNotNull(term_code), EqualTo(term_code,202620)]" in scan
 
 
+def test_daily_run_adds_up_over_terms(spark, campus):
+    run = lambda folder, terms: sorted(tuple(r) for r in jobs.run_terms(spark, folder, terms).collect())
+    assert run(campus, [" 202620", "202620", "209910"]) == [
+        ("202620", "courses", 1), ("202620", "enrollment_tracking", 1), ("202620", "enrollments", 5),
+        ("202620", "section_tracking", 1), ("202620", "sections", 1), ("202620", "users", 1),
+    ]
+    folder = table_folder("sf0.001")
+    assert run(folder, ["202620", "202530"]) == sorted(run(folder, ["202620"]) + run(folder, ["202530"]))
+
+
 def test_planning_starts_no_job_and_spark_broadcasts_the_status_codes(spark):
     t = TableSource(spark, table_folder("sf0.1"))
     t.registrations, t.registration_statuses
