@@ -129,8 +129,8 @@ def fit(labelled: DataFrame, clusters: int = 4, sample_per_language: int = 600)
     )
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the struct column ``language``: ``lang_pred``, ``score`` (0 to 1) and ``rejected``."""
+def identify(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
+    """``docs`` with a struct ``column``: ``lang_pred``, ``score`` (0 to 1) and ``rejected``."""
 
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def predict(text: pa.Array) -> pa.Array:
@@ -138,9 +138,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)]
         return pa.StructArray.from_arrays(columns, names=["lang_pred", "score", "rejected"])
 
-    return docs.withColumn("language", predict("text"))
+    return docs.withColumn(column, predict("text"))
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the texts that are in none of the learned languages."""
-    return identify(docs, model).where(~F.col("language.rejected")).drop("language")
+    return identify(docs, model, "language_found_").where(~F.col("language_found_.rejected")).drop("language_found_")

@@ -13,6 +13,7 @@ over slices of the order, so that no task sees more than a slice of a leaf.
 Cases: null levels form a node named ''. A weight of zero or less takes nothing.
 Documents without words are never taken. Rows that repeat a ``doc_id`` are separate
 documents with the same place in the order. Empty tables give empty results.
+Extra columns pass through, but for one named ``epoch``, which is replaced.
 """
 
 from __future__ import annotations
@@ -110,9 +111,11 @@ def mix(
     counted = stored(docs.select("doc_id", *keys, token_count(F.col("text")).alias("tokens")), "mixing")
     cuts = leaf_cuts(counted, names, by_name, target_share, max_epochs, seed)
 
-    here = F.struct(place(seed, F.col("epochs")).alias("at"), "doc_id")
-    copies = F.col("epochs") + F.when(here <= F.col("last"), 1).otherwise(0)
-    rows = docs.select("*", *keys).join(cuts, names)
-    taken = rows.withColumn("copies_", copies.cast("int")).where(F.col("text").rlike(r"[^ \t-\r]") & (F.col("copies_") > 0))
-    each = F.explode(F.sequence(F.lit(0), F.col("copies_") - 1))
-    return taken.select(*docs.columns, each.alias("epoch"))
+    cuts = cuts.select(*names, F.struct("epochs", "last").alias("level_cut"))
+    epochs = F.col("level_cut.epochs")
+    here = F.struct(place(seed, epochs).alias("at"), "doc_id")
+    copies = epochs + F.when(here <= F.col("level_cut.last"), 1).otherwise(0)
+    rows = docs.select("*", *keys).join(cuts, names).withColumn("level_copies", copies.cast("int"))
+    taken = rows.where(F.col("text").rlike(r"[^ \t-\r]") & (F.col("level_copies") > 0))
+    each = F.explode(F.sequence(F.lit(0), F.col("level_copies") - 1))
+    return taken.select(*[c for c in docs.columns if c != "epoch"], each.alias("epoch"))

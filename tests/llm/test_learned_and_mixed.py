@@ -94,3 +94,10 @@ def test_budget_beyond_one_level_and_odd_rows(docs):
     taken = mixing.mix(docs, {"lang": "lang"}, target_share=9.0, max_epochs=2)
     filled = docs.where(F.col("text").rlike(r"\S")).count()
     assert taken.count() == 2 * filled and taken.columns == [*docs.columns, "epoch"]
+    again = mixing.mix(taken, {"lang": "lang"}, target_share=1.0)
+    assert again.columns == taken.columns and again.count() == taken.count()
+
+
+def test_extra_columns_stay_when_texts_are_rejected(docs):
+    kept = language_id.drop_unidentified(docs, language_id.fit(docs))
+    assert kept.columns == docs.columns and 0 < kept.where("language = 'g'").count() < docs.count()
