@@ -17,7 +17,7 @@ from rosterline import session
 from rosterline.functions import codes, dates, text
 from rosterline.operators import filters, merge
 from rosterline.plans import backfill, changes, daily, extracts, feeds, platform, provisioning, quality, reports
-from rosterline.sources import sinks
+from rosterline.sources import landed, sinks
 from rosterline.sources.tables import TableSource
 from rosterline.streaming import enrollment_stream
 
@@ -396,6 +396,15 @@ def section_date_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return changes.section_date_rejects(_t(spark, folder).section_date_requests)
 
 
+def section_date_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Date requests that bring platform sections in line with the SIS, also written as one CSV file per term."""
+    t = _t(spark, folder)
+    requests = changes.section_date_drift(section_tracking(spark, folder), t.sections, t.lms_courses).cache()
+    out = session.new_run_folder(spark, "date_requests")
+    sinks.write_partitioned_csv(requests, out, landed.DATE_REQUEST_COLUMNS, "term", ["lms_section_id"])
+    return requests
+
+
 def section_date_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the platform accepted each requested section date change."""
     t = _t(spark, folder)
@@ -484,6 +493,20 @@ def enrollment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollment feed rows that the platform can't load, because it knows their user or section from no feed."""
+    t = _t(spark, folder)
+    return quality.feed_integrity(
+        enrollments_feed(spark, folder), student_roster(spark, folder), t.lms_users,
+        extracts.course_extract(t.sections, t.course_catalog), t.lms_courses,
+    )
+
+
+def user_profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform users whose names or login no longer match the SIS."""
+    return quality.user_profile_drift(student_roster(spark, folder), _t(spark, folder).lms_users)
+
+
 def orphan_lms_courses(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return quality.orphan_lms_courses(t.lms_courses, extracts.course_extract(t.sections, t.course_catalog))

@@ -71,6 +71,39 @@ def section_date_rejects(requests: DataFrame) -> DataFrame:
     )
 
 
+def section_date_drift(tracking: DataFrame, sections: DataFrame, lms_courses: DataFrame) -> DataFrame:
+    """Date requests for every tracked platform section whose start or end date disagrees with the SIS.
+
+    A date the SIS doesn't have never disagrees, and the platform's own text
+    is repeated for it, so that applying the requests erases no date.
+    """
+    placed = lms_courses.select(F.col("id").alias("course_id"), F.explode("sections").alias("s")).select(
+        "course_id", F.col("s.id").alias("section_id"), "s.start_at", "s.end_at"
+    )
+    active = sections.where(F.col("ssts_code") == "A").select(
+        F.col("term_code").alias("term"), "crn", "ptrm_start_date", "ptrm_end_date"
+    )
+    both = (
+        tracking.select("term", "crn", "course_id", "section_id")
+        .join(active.distinct(), ["term", "crn"])
+        .join(placed.distinct(), ["course_id", "section_id"])
+    )
+
+    def disagrees(sis: str, platform: str) -> F.Column:
+        return F.col(sis).isNotNull() & ~F.to_date(sis).eqNullSafe(dates.iso_local_date(F.col(platform)))
+
+    def request(sis: str, sis_text: F.Column, platform: str) -> F.Column:
+        return F.when(F.col(sis).isNotNull(), sis_text).otherwise(F.coalesce(platform, F.lit("")))
+
+    start, end = dates.section_start_text(F.col("ptrm_start_date")), dates.section_end_text(F.col("ptrm_end_date"))
+    return both.where(disagrees("ptrm_start_date", "start_at") | disagrees("ptrm_end_date", "end_at")).select(
+        "term", "crn",
+        F.col("section_id").cast("string").alias("lms_section_id"),
+        request("ptrm_start_date", start, "start_at").alias("sectionStartDate"),
+        request("ptrm_end_date", end, "end_at").alias("sectionEndDate"),
+    ).distinct()
+
+
 def _latest_answers(results: DataFrame, kind: str, keys: list[str]) -> DataFrame:
     """The last answer per change as ``answer``; NULL dates count as blank."""
     dated = results.where(F.col("kind") == kind).withColumns(

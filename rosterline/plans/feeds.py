@@ -36,18 +36,17 @@ def existing_course_ids(lms_courses: DataFrame) -> DataFrame:
     return lms_courses.where(filters.non_blank("sis_course_id")).select("sis_course_id").distinct()
 
 
-def roster_users(roster: DataFrame) -> DataFrame:
-    """Roster rows cleaned into feed columns, one per (term, campus id).
+def cleaned_users(roster: DataFrame) -> DataFrame:
+    """Roster rows cleaned into feed columns.
 
     Text is stripped of edge white space (NULL becomes ''); rows with an
-    empty campus id drop. Which roster row supplies the names when one id
-    has several is fixed by taking the smallest row.
+    empty campus id drop.
     """
     first = text.clean_text(F.col("first_name"))
     last = text.clean_text(F.col("last_name"))
     email = text.clean_text(F.col("email"))
     uid = text.clean_text(F.col("student_id"))
-    cleaned = roster.select(
+    return roster.select(
         "term_code",
         uid.alias("user_id"),
         text.login_id(email, uid).alias("login_id"),
@@ -60,7 +59,15 @@ def roster_users(roster: DataFrame) -> DataFrame:
         F.lit("active").alias("status"),
         F.col("integration_id").cast("string").alias("integration_id"),
     ).where(F.col("user_id") != "")
-    return one_row_per_key(cleaned, ["term_code", "user_id"])
+
+
+def roster_users(roster: DataFrame) -> DataFrame:
+    """Cleaned roster rows, one per (term, campus id).
+
+    Which roster row supplies the names when one id has several is fixed by
+    taking the smallest row.
+    """
+    return one_row_per_key(cleaned_users(roster), ["term_code", "user_id"])
 
 
 def users_feed(roster: DataFrame, lms_users: DataFrame) -> DataFrame:

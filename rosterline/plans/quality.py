@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import ids
 from rosterline.operators import filters, joins
+from rosterline.plans import feeds
 from rosterline.plans.backfill import campus_id
 
 
@@ -186,3 +187,54 @@ def untracked_sections(
     return active.join(enrolled, key, "left").join(known, course == F.col("__course"), "left").select(
         *key, F.coalesce("students", F.lit(0)).alias("students"), F.col("__course").isNotNull().alias("course_exists")
     )
+
+
+def feed_integrity(
+    feed: DataFrame, roster: DataFrame, lms_users: DataFrame, course_extract: DataFrame, lms_courses: DataFrame
+) -> DataFrame:
+    """Enrollment feed rows whose user or section the platform won't know once all feeds are loaded.
+
+    A user counts as known on the platform or in the users feed of the row's
+    own term. What is known of an id is one row, its terms as a short list,
+    so the feed is shuffled once per key.
+    """
+    on_platform = feeds.existing_user_ids(lms_users).select(F.col("sis_user_id").alias("user_id"), F.lit(None).cast("string").alias("term"))
+    sent = feeds.cleaned_users(roster).select("user_id", F.col("term_code").alias("term"))
+    users = on_platform.unionByName(sent).groupBy(F.col("user_id").alias("__user")).agg(
+        F.max(F.col("term").isNull()).alias("__everywhere"), F.collect_set("term").alias("__terms")
+    )
+    listed = lms_courses.select(F.explode("sections.sis_section_id").alias("__section")).where(filters.non_blank("__section"))
+    created = feeds.sections_feed(course_extract, lms_courses).select(F.col("section_id").alias("__section"))
+    known = listed.unionByName(created.where(F.col("__section").isNotNull())).distinct()
+
+    knows_user = F.col("__everywhere") | F.array_contains("__terms", F.col("term"))
+    checked = feed.join(users, F.col("user_id") == F.col("__user"), "left").join(
+        known, F.col("section_id") == F.col("__section"), "left"
+    )
+    return checked.select(
+        "term", "section_id", "user_id", "role", "status",
+        (~F.coalesce(knows_user, F.lit(False))).alias("missing_user"),
+        F.col("__section").isNull().alias("missing_section"),
+    ).where("missing_user or missing_section")
+
+
+def user_profile_drift(roster: DataFrame, lms_users: DataFrame) -> DataFrame:
+    """Platform users whose names and login match no SIS profile of theirs, with each such profile."""
+    fields = F.struct("full_name", "sortable_name", "login_id")
+    profiles = feeds.cleaned_users(roster).groupBy("user_id").agg(F.collect_set(fields).alias("profiles"))
+    users = lms_users.select("id", "sis_user_id", "name", "sortable_name", "login_id").distinct()
+
+    def same(p: F.Column) -> F.Column:
+        return (
+            p["full_name"].eqNullSafe(F.col("name"))
+            & p["sortable_name"].eqNullSafe(F.col("sortable_name"))
+            & p["login_id"].eqNullSafe(F.col("login_id"))
+        )
+
+    drifted = users.join(profiles, F.col("sis_user_id") == F.col("user_id")).where(~F.exists("profiles", same))
+    return drifted.select(*users.columns, F.explode("profiles").alias("p")).select(
+        *users.columns,
+        F.col("p.full_name").alias("sis_name"),
+        F.col("p.sortable_name").alias("sis_sortable_name"),
+        F.col("p.login_id").alias("sis_login_id"),
+    )

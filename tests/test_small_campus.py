@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterline import jobs
 from rosterline.operators import filters
+from rosterline.plans import changes, quality
 from rosterline.sources.tables import TableSource
 from tests import small_campus
 from tests.conftest import table_folder
@@ -67,6 +69,13 @@ EXPECTED = {
     "section_date_outcomes": ("lms_section_id outcome detail", [
         (" 700 ", "applied", ""), ("701", "failed", "cut"), ("", "skipped", None), ("702", "unanswered", None),
     ]),
+    "feed_integrity": ("section_id user_id missing_user missing_section", [
+        ("20261010001", ADA, False, True), ("20262010001", X, True, False), ("20262010001", TEACHER, True, False),
+    ]),
+    "user_profile_drift": ("id name sis_name sis_sortable_name", [(1, "Ada", "Ada Lund", "Lund, Ada")]),
+    "section_date_drift": ("crn lms_section_id sectionStartDate sectionEndDate", [
+        ("10001", "700", "2026-01-12T08:00:00Z", "2026-01-12T23:59:00Z"),
+    ]),
     "untracked_sections": ("crn students course_exists", [("10002", 1, False), ("10004", 0, False)]),
 }
 
@@ -83,6 +92,47 @@ def test_delivery_order(spark, campus):
     assert len(got) == 11 and got == sorted(got)
 
 
+def test_date_requests_leave_nothing_to_request(spark):
+    t = TableSource(spark, table_folder("sf0.001"))
+    tracking = jobs.section_tracking(spark, table_folder("sf0.001"))
+    requests = changes.section_date_drift(tracking, t.sections, t.lms_courses)
+    asked = requests.select(F.col("lms_section_id").cast("bigint").alias("sid"), "sectionStartDate", "sectionEndDate")
+    each = t.lms_courses.select("id", F.explode("sections").alias("s")).join(asked.distinct(), F.col("s.id") == F.col("sid"), "left")
+    applied = F.struct(
+        "s.id", "s.name", F.coalesce("sectionStartDate", "s.start_at").alias("start_at"),
+        F.coalesce("sectionEndDate", "s.end_at").alias("end_at"), "s.sis_section_id",
+    )
+    after = each.select("id", F.array(applied).alias("sections"))
+    assert requests.count() > 0
+    assert changes.section_date_drift(tracking, t.sections, after).count() == 0
+
+
+def test_a_missing_sis_date_keeps_the_platform_date(spark):
+    day = dt.datetime(2026, 1, 12)
+    tracking = spark.createDataFrame([("202620", c, 7, s) for c, s in (("1", 1), ("2", 2), ("3", 3))], "term string, crn string, course_id long, section_id long")
+    sections = spark.createDataFrame(
+        [("202620", "1", "A", day, None), ("202620", "2", "A", None, None), ("202620", "3", "C", day, day)],
+        "term_code string, crn string, ssts_code string, ptrm_start_date timestamp, ptrm_end_date timestamp",
+    )
+    placed = [(1, "2026-01-13T00:30:00+02:00", "soon"), (2, None, None), (3, None, None)]
+    courses = spark.createDataFrame([(7, placed)] * 2, "id long, sections array<struct<id: long, start_at: string, end_at: string>>")
+    got = [tuple(r) for r in changes.section_date_drift(tracking, sections, courses).collect()]
+    assert got == [("202620", "1", "1", "2026-01-12T08:00:00Z", "soon")]
+
+
+def test_one_matching_profile_is_enough(spark):
+    roster = spark.createDataFrame(
+        [("202620", 1, " 9 ", "Al", "Bo", "a@x"), ("202610", 1, "9", "Al", "Ek", "A@x"), ("202610", 2, "8", "Di", "Ny", "d@x"), ("202610", 2, "8", "Di", "Oe", "d@x")],
+        "term_code string, integration_id long, student_id string, first_name string, last_name string, email string",
+    )
+    users = spark.createDataFrame(
+        [(1, "9", "Al Ek", "Ek, Al", "a@x"), (2, "8", "di Ny", "Ny, Di", "d@x"), (2, "8", "di Ny", "Ny, Di", "d@x"), (3, None, "Z", "Z", "z")],
+        "id long, sis_user_id string, name string, sortable_name string, login_id string",
+    )
+    got = quality.user_profile_drift(roster, users).select("id", "sis_name").collect()
+    assert sorted(map(tuple, got)) == [(2, "Di Ny"), (2, "Di Oe")]
+
+
 def test_merges_insert_once(spark, campus):
     for merge in (jobs.merge_sections, jobs.merge_enrollments):
         assert merge(spark, campus).count() == 1
