@@ -54,8 +54,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from four fifths of the labels."""
     docs = table(spark, folder, "documents")
-    labels = table(spark, folder, "labels").where(fold(5) != 0).select("doc_id", "quality")
-    scored = quality.score_quality(docs, quality.fit(docs.select("doc_id", "text").join(labels, "doc_id")))
+    labels = table(spark, folder, "labels").where(fold(5) != 0)
+    scored = quality.score_quality(docs, quality.fit(docs, labels))
     return scored.select(
         "doc_id",
         (fold(5) == 0).alias("held_out"),

@@ -6,8 +6,8 @@ the chance of each label, and both are trained by stochastic gradient descent
 in numpy. A word that repeats the one before it counts as a token of its own,
 so that stuttering text can be told from prose.
 
-Training takes at most ``max_examples`` labelled texts, those with the least
-hash of their ``doc_id``, and whole texts always.
+Training takes at most ``max_examples`` labels, those with the least hash of
+their ``doc_id``, and whole texts always.
 
 Cases: null text is scored as empty text, whose average is zero, so it gets the
 score of the bias. Null labels are not learned from. Without labelled texts
@@ -87,11 +87,15 @@ def train(bags: np.ndarray, labels: np.ndarray, size: int = 16, epochs: int = 40
     return QualityModel(vectors, output, bias)
 
 
-def fit(labelled: DataFrame, max_examples: int = 6000) -> QualityModel:
-    """Learn from ``doc_id``, ``text`` and ``quality`` (0 or 1)."""
-    known = labelled.where(F.col("quality").isin(0, 1)).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = known.join(F.broadcast(chosen.distinct()), "doc_id")
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000) -> QualityModel:
+    """Learn from the texts of ``docs`` and their ``quality`` (0 or 1) in ``labels``, matched by ``doc_id``.
+
+    The examples are chosen by id alone, so only their texts leave the scan.
+    """
+    marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    known = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_examples)
+    examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
 
     @F.arrow_udf("struct<bucket: array<smallint>, share: array<float>>")
     def sparse(text: pa.Array) -> pa.Array:
@@ -101,7 +105,8 @@ def fit(labelled: DataFrame, max_examples: int = 6000) -> QualityModel:
         shares = pa.array([b[f] for b, f in zip(bags, filled)], pa.list_(pa.float32()))
         return pa.StructArray.from_arrays([buckets, shares], names=["bucket", "share"])
 
-    rows = examples.select("quality", "doc_id", sparse("text").alias("bag")).orderBy("doc_id", "quality").toArrow()
+    rows = examples.select("quality", "doc_id", sparse("text").alias("bag")).toArrow()
+    rows = rows.sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     bags = np.zeros((rows.num_rows, CHAR_BUCKETS + WORD_BUCKETS), np.float32)
     column = rows["bag"].combine_chunks()
     buckets, shares = column.field("bucket"), column.field("share")

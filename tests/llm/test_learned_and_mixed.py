@@ -32,7 +32,7 @@ def test_quality_of_held_out_documents(spark):
 
 
 def test_quality_without_labels_or_text(docs, no_docs):
-    model = quality.fit(no_docs.withColumn("quality", F.lit(1)))
+    model = quality.fit(docs, no_docs.select("doc_id", F.lit(1).alias("quality")))
     scores = [r[0] for r in quality.score_quality(docs, model).select("quality_score").collect()]
     assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
 
