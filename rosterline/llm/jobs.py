@@ -90,5 +90,11 @@ def repeated_substring_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paragraph_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph that repeats another one at least nearly, with the first of its cluster."""
-    return paragraph_dedup.repeated_paragraphs(table(spark, folder, "documents").select("doc_id", "text"))
+    """Every paragraph that repeats another one at least nearly, and every passage that repeats one word for word.
+
+    Paragraphs are named by their ``line``, passages by ``start`` and ``end``;
+    each comes with the first of its cluster.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    passages = paragraph_dedup.repeated_passages(docs).withColumnRenamed("n_passages", "n_paragraphs")
+    return paragraph_dedup.repeated_paragraphs(docs).unionByName(passages, allowMissingColumns=True)

@@ -10,9 +10,17 @@ bands that fall into several components after that are compared further, across
 components. Clusters are the connected components, and
 all but the first paragraph of a cluster are marked for removal.
 
+Text copied into a longer line, or broken into other lines, repeats no whole
+line. It is found by passages of ``PASSAGE_WORDS`` words, which run across
+lines: of the passages that start at ``PASSAGE_STARTS`` words in a row, the one
+with the least hash is taken. Any 50 words in a row thus hold a passage that is
+taken wherever these words occur, and neighbouring passages leave no gap. Near
+the ends of copied text, a passage may be taken in some of the copies only.
+Passages repeat word for word only.
+
 Cases: null and empty texts have no paragraphs. Rows that repeat a ``doc_id``
 repeat its paragraphs. Rows without ``doc_id`` are left out. Ties in place go to
-the smaller ``doc_id``, then the earlier line.
+the smaller ``doc_id``, then the earlier line or passage.
 """
 
 from __future__ import annotations
@@ -29,6 +37,7 @@ from pyspark.sql import functions as F
 
 from rosterline.llm.components import connected_components
 from rosterline.llm.corpus import map_batches, stored, utf8
+from rosterline.llm.repeated_substrings import between, powers, sliding, sums
 
 MIN_WORDS = 16
 SHINGLE_WORDS = 5
@@ -39,6 +48,9 @@ BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**BAND_ROWS))
 FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (BANDS * BAND_ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 PLACES = np.arange(1, BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
 COMPARED_AT_ONCE = 16
+PASSAGE_WORDS = 26
+PASSAGE_STARTS = 25
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 def shingles(words: list[bytes]) -> np.ndarray:
@@ -191,3 +203,54 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
         .withColumn("removed", F.struct("doc_id", "line") > F.col("first"))
         .select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "n_paragraphs", "removed")
     )
+
+
+def text_passages(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each passage taken from a text."""
+    data = np.frombuffer(text.lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(np.r_[True, IS_SPACE[data], True]))
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < PASSAGE_WORDS:
+        return np.zeros(0, np.uint64), starts[:0], ends[:0]
+    words = between(sums(data), starts, ends)
+    total = np.r_[np.zeros(1, np.uint64), np.cumsum(words * powers(len(words) + 1)[0][: len(words)], dtype=np.uint64)]
+    at = np.arange(len(words) - PASSAGE_WORDS + 1)
+    hashes = between(total, at, at + PASSAGE_WORDS)
+    width = min(PASSAGE_STARTS, len(hashes))
+    edge = np.zeros(width - 1, np.uint64)
+    taken = np.flatnonzero(hashes == sliding(np.maximum, np.r_[edge, sliding(np.minimum, hashes, width), edge], width))
+    return hashes[taken], starts[taken], ends[taken + PASSAGE_WORDS - 1]
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """``node`` (hash of the words), ``doc_id``, ``start`` and ``end`` (bytes) of each passage."""
+
+    def step(batch: pa.RecordBatch) -> dict:
+        found = [text_passages(t) for t in batch["text"].to_pylist()]
+        node, start, end = (np.concatenate([f[i] for f in found]) for i in range(3))
+        return {
+            "node": node.view(np.int64),
+            "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+            "start": start.astype(np.int32),
+            "end": end.astype(np.int32),
+        }
+
+    known = utf8(docs.where(F.col("doc_id").isNotNull()))
+    return map_batches(known, "node bigint, doc_id bigint, start int, end int", step)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Every passage that occurs twice or more, wherever lines break.
+
+    Columns: ``doc_id``, ``start`` and ``end`` (bytes of the text; passages may
+    overlap), the place of the first such passage (``first_doc_id``,
+    ``first_start``), ``n_passages`` with these words, and ``removed``, true for
+    all but the first.
+    """
+    found = stored(passages(docs), "passages")
+    same = found.groupBy("node").agg(F.count("*").alias("n_passages"), F.min(F.struct("doc_id", "start")).alias("first"))
+    return (
+        found.join(same.where("n_passages > 1"), "node")
+        .withColumn("removed", F.struct("doc_id", "start") > F.col("first"))
+        .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "n_passages", "removed")
+    )

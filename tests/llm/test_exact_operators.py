@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import xxhash
 from pyspark.sql import functions as F
 
-from rosterline.llm import decontamination, line_dedup, paragraph_dedup, repeated_substrings, simhash
+from rosterline.llm import decontamination, jobs, line_dedup, paragraph_dedup, repeated_substrings, simhash
 
 
 def groups(items, linked):
@@ -124,6 +125,27 @@ def test_repeated_paragraphs(docs, texts):
     assert want and {(r[0], r[1]): ((r[2], r[3]), r[4], r[5]) for r in rows} == want
 
 
+def test_passages_in_longer_and_other_lines(spark, tmp_path):
+    rng = random.Random(7)  # invented word salad
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    wrapped = lambda w, n: "\n".join(" ".join(w[i : i + n]) for i in range(0, len(w), n))
+    rows, copied = [], {}
+    for i in range(0, 60, 3):
+        passage = words(50)
+        before = words(70 + i)
+        rows += [(i, " ".join(words(i) + passage + words(80))), (i + 1, " ".join(before + passage + words(90)).upper()), (i + 2, wrapped(words(9) + passage, 11))]
+        copied[i + 1] = (len(" ".join(before)) + 1, len(" ".join(before + passage)))
+    rows += [(100, " ".join(words(500)))]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.paragraph_clusters(spark, str(tmp_path)).collect()
+    assert {(r["first_doc_id"], r["doc_id"]) for r in found if r["removed"]} >= {(i - i % 3, i) for i in range(60) if i % 3}
+    assert all(r["first_doc_id"] // 3 == r["doc_id"] // 3 and r["doc_id"] < 60 for r in found)
+    for r in found:
+        if r["doc_id"] in copied:
+            start, end = copied[r["doc_id"]]
+            assert start <= r["start"] < r["end"] <= end
+
+
 def test_empty_and_repeated_rows(spark, docs, no_docs):
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")
     for run in (
@@ -131,6 +153,7 @@ def test_empty_and_repeated_rows(spark, docs, no_docs):
         line_dedup.drop_shared_lines,
         repeated_substrings.remove_repeats,
         paragraph_dedup.repeated_paragraphs,
+        paragraph_dedup.repeated_passages,
         lambda d: decontamination.find_benchmark_passages(d, benchmark),
     ):
         assert run(no_docs).count() == 0
