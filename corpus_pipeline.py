@@ -20,8 +20,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lines that ten or more documents share go; the rest of each text stays."""
-    left = line_dedup.drop_shared_lines(docs, min_documents=10)
+    """Lines that ten or more documents share stay only where they occur first, so that one copy of each text is left."""
+    left = line_dedup.drop_shared_lines(docs, min_documents=10, keep_first=True)
     text = F.when(F.col("text").isNotNull(), F.col("lines_left.text"))
     changed = left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
     return changed.select(*docs.columns)
