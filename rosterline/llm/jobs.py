@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm import decontamination, language_id, line_dedup, mixing, paragraph_dedup, quality, repeated_substrings, simhash
+from rosterline.llm import collocations, decontamination, filter_audit, language_id, line_dedup, mixing, paragraph_dedup, quality, repeated_substrings, simhash, warc
 from rosterline.llm.corpus import table
+from rosterline.session import new_run_folder
 
 # Registers by length, then language, then source.
 MIX_LEVELS = {
@@ -98,3 +99,25 @@ def paragraph_clusters(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     passages = paragraph_dedup.repeated_passages(docs).withColumnRenamed("n_passages", "n_paragraphs")
     return paragraph_dedup.repeated_paragraphs(docs).unionByName(passages, allowMissingColumns=True)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language, the 2000 phrases whose words occur together most above chance."""
+    found = collocations.mine_phrases(table(spark, folder, "documents"), min_count=100, longest=5, top=2000)
+    return found.withColumnRenamed("part", "lang")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as WARC and return what the archives say about it."""
+    path = new_run_folder(spark, "archives")
+    pages = table(spark, folder, "pages")
+    warc.write_archives(pages.select(F.col("page_id").alias("record_id"), F.col("url").alias("uri"), F.col("html").cast("binary").alias("payload")), path)
+    page = lambda c: F.expr(f"nullif({c}, '')").cast("bigint")
+    return warc.read_archives(spark, path, payloads=False).where("last").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes in every order that they could run in, by language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
