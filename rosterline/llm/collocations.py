@@ -20,9 +20,11 @@ columns are ignored.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +54,13 @@ def word_numbers(texts: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
     return np.concatenate(found)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with a bounded size of texts, so that little is held at once."""
+    number = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64)) // BYTES_AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]))
+
+
 def read_parts(batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], list[bytes], np.ndarray]:
     """Word numbers by part, the words by number, and their hashes."""
     numbers: dict[bytes, int] = defaultdict()
@@ -71,14 +80,14 @@ def gram_keys(part: str, words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndar
 
 
 def count_words_and_pairs(batch: pa.RecordBatch) -> dict:
-    parts, _, hashes = read_parts(batch)
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part, words in parts.items():
-        one, two = gram_keys(part, words, hashes)
-        for found in (one[words > 0], two[(words[:-1] > 0) & (words[1:] > 0)]):
-            key, n = np.unique(found, return_counts=True)
-            keys.append(key)
-            counts.append(n)
+    keys, counts = [], []
+    for parts, _, hashes in map(read_parts, slices(batch)):
+        for part, words in parts.items():
+            one, two = gram_keys(part, words, hashes)
+            for found in (one[words > 0], two[(words[:-1] > 0) & (words[1:] > 0)]):
+                key, n = np.unique(found, return_counts=True)
+                keys.append(key)
+                counts.append(n)
     return {"key": np.concatenate(keys).view(np.int64), "n": np.concatenate(counts)}
 
 
@@ -124,16 +133,16 @@ def graph_edges(texts: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def step(batch: pa.RecordBatch) -> dict:
-        parts, vocabulary, hashes = read_parts(batch)
         rows = {"part": [], "phrase": [], "size": [], "n": []}
-        for part, words in parts.items():
-            one, two = gram_keys(part, words, hashes)
-            goes_on = (words[:-1] > 0) & (words[1:] > 0) & has_bit(shared.value, two)
-            edges, weights = edges_of(words, (words > 0) & has_bit(shared.value, one), goes_on, longest)
-            rows["phrase"] += ["", *(b" ".join([vocabulary[w] for w in edge if w]).decode() for edge in edges.tolist())]
-            rows["size"] += [0, *(edges > 0).sum(axis=1).tolist()]
-            rows["n"] += [int((words > 0).sum()), *weights.tolist()]
-            rows["part"] += [part] * (len(edges) + 1)
+        for parts, vocabulary, hashes in map(read_parts, slices(batch)):
+            for part, words in parts.items():
+                one, two = gram_keys(part, words, hashes)
+                goes_on = (words[:-1] > 0) & (words[1:] > 0) & has_bit(shared.value, two)
+                edges, weights = edges_of(words, (words > 0) & has_bit(shared.value, one), goes_on, longest)
+                rows["phrase"] += ["", *(b" ".join([vocabulary[w] for w in edge if w]).decode() for edge in edges.tolist())]
+                rows["size"] += [0, *(edges > 0).sum(axis=1).tolist()]
+                rows["n"] += [int((words > 0).sum()), *weights.tolist()]
+                rows["part"] += [part] * (len(edges) + 1)
         return rows | {"size": pa.array(rows["size"], pa.int32())}
 
     found = map_batches(texts, "part string, phrase string, size int, n bigint", step)
