@@ -7,10 +7,10 @@ through it: the weights of all edges that begin with it, plus those of the
 shorter ends of pieces that do. A node whose whole flow goes on into a single
 longer phrase is compacted into that one.
 
-A phrase can't be more frequent than its words and word pairs. Those that occur
-too seldom are found first, and edges end before them as they do at the end of a
-piece. They are remembered as a bit table of fixed size, in which a wrong bit
-costs time but changes no count.
+A phrase can't be more frequent than the word pairs in it. Pairs that occur too
+seldom are found first, and edges end inside them as they do at the end of a
+piece. The frequent ones are remembered as a bit table of fixed size, in which a
+wrong bit costs time but changes no count.
 
 Cases: null text is empty; a null part is named ``und``. Rows that repeat a
 document count again, whatever their ids. Empty tables give no phrases. Extra
@@ -73,27 +73,27 @@ def read_parts(batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], list[bytes
     return parts, list(numbers), np.array([xxhash.xxh3_64_intdigest(w) for w in numbers], np.uint64)
 
 
-def gram_keys(part: str, words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for every word and for every two words in a row, each within its part."""
-    one = hashes[words] + np.uint64(xxhash.xxh3_64_intdigest(part))
-    return one, one[:-1] * PAIR + hashes[words[1:]]
+def pair_keys(part: str, words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every two words in a row, within their part, and whether they are in one piece."""
+    known = words > 0
+    first = hashes[words[:-1]] + np.uint64(xxhash.xxh3_64_intdigest(part))
+    return first * PAIR + hashes[words[1:]], known[:-1] & known[1:]
 
 
-def count_words_and_pairs(batch: pa.RecordBatch) -> dict:
+def count_pairs(batch: pa.RecordBatch) -> dict:
     keys, counts = [], []
     for parts, _, hashes in map(read_parts, slices(batch)):
         for part, words in parts.items():
-            one, two = gram_keys(part, words, hashes)
-            for found in (one[words > 0], two[(words[:-1] > 0) & (words[1:] > 0)]):
-                key, n = np.unique(found, return_counts=True)
-                keys.append(key)
-                counts.append(n)
+            pairs, joined = pair_keys(part, words, hashes)
+            key, n = np.unique(pairs[joined], return_counts=True)
+            keys.append(key)
+            counts.append(n)
     return {"key": np.concatenate(keys).view(np.int64), "n": np.concatenate(counts)}
 
 
 def frequent_bits(texts: DataFrame, min_count: int) -> np.ndarray:
-    """One bit per slot: whether a word or pair that falls into it occurs ``min_count`` times. Always 8 MB."""
-    counted = map_batches(texts, "key bigint, n bigint", count_words_and_pairs).groupBy("key").agg(F.sum("n").alias("n"))
+    """One bit per slot: whether a pair that falls into it occurs ``min_count`` times. Always 8 MB."""
+    counted = map_batches(texts, "key bigint, n bigint", count_pairs).groupBy("key").agg(F.sum("n").alias("n"))
     slot = F.col("key").bitwiseAND((1 << SLOT_BITS) - 1)
     slots = counted.where(F.col("n") >= min_count).select(
         F.shiftright(slot, BUCKET_BITS).alias("bucket"), slot.bitwiseAND((1 << BUCKET_BITS) - 1).alias("bit")
@@ -109,9 +109,9 @@ def has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def edges_of(words: np.ndarray, start: np.ndarray, goes_on: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+def edges_of(words: np.ndarray, goes_on: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct edges, one row of ``longest`` word numbers each (0: ended before), and their weights."""
-    at = np.flatnonzero(start)
+    at = np.flatnonzero(words)
     padded, onward = np.r_[words, np.zeros(longest, np.int64)], np.r_[goes_on, np.zeros(longest, bool)]
     columns, reaches = [words[at]], np.ones(len(at), bool)
     for k in range(1, longest):
@@ -136,9 +136,8 @@ def graph_edges(texts: DataFrame, bits: np.ndarray, longest: int) -> DataFrame:
         rows = {"part": [], "phrase": [], "size": [], "n": []}
         for parts, vocabulary, hashes in map(read_parts, slices(batch)):
             for part, words in parts.items():
-                one, two = gram_keys(part, words, hashes)
-                goes_on = (words[:-1] > 0) & (words[1:] > 0) & has_bit(shared.value, two)
-                edges, weights = edges_of(words, (words > 0) & has_bit(shared.value, one), goes_on, longest)
+                pairs, joined = pair_keys(part, words, hashes)
+                edges, weights = edges_of(words, joined & has_bit(shared.value, pairs), longest)
                 rows["phrase"] += ["", *(b" ".join([vocabulary[w] for w in edge if w]).decode() for edge in edges.tolist())]
                 rows["size"] += [0, *(edges > 0).sum(axis=1).tolist()]
                 rows["n"] += [int((words > 0).sum()), *weights.tolist()]
@@ -201,7 +200,7 @@ def mine_phrases(docs: DataFrame, part: str = "lang", min_count: int = 100, long
     texts = utf8(docs.select(F.lit(0).alias("doc_id"), "text", F.coalesce(F.col(part), F.lit("und")).alias("part")), "part").drop("doc_id")
     edges = stored(graph_edges(texts, frequent_bits(texts, min_count), longest), "collocations")
     flows = stored(node_flows(edges, min_count), "collocations")
-    totals = edges.where("size = 0").select("part", "n")
+    totals = stored(edges.where("size = 0").select("part", "n"), "collocations")
     found = scored(compacted(flows.where("size > 1")), flows, totals)
     order = Window.partitionBy("part").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = found.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
