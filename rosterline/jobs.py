@@ -175,6 +175,19 @@ def new_users(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.new_users(roster, t.lms_users)
 
 
+def instructor_users_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Instructors without a platform account, also written as one CSV file per term."""
+    t = _t(spark, folder)
+    session.checkpoint_root(spark)
+    teaching = filters.primary_instructors(t.instructor_assignments).join(t.sections.select("term_code", "crn"), ["term_code", "crn"], "left_semi")
+    instructors = teaching.select("term_code", "pidm").distinct().join(filters.named_identities(t.identities), "pidm")
+    feed = feeds.instructor_users_feed(instructors, student_roster(spark, folder), t.lms_users).checkpoint()
+    sinks.write_partitioned_csv(
+        feed, session.new_run_folder(spark, "instructors"), feeds.USERS_FEED_COLUMNS, "term_code", ["user_id"]
+    )
+    return feed
+
+
 def courses_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return feeds.courses_feed(extracts.course_extract(t.sections, t.course_catalog), t.lms_courses)
@@ -243,7 +256,11 @@ def load_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return provisioning.import_ledger(_t(spark, folder).import_runs)
+    """Add the successful loads of the import history to the ledger kept for ``folder``; returns the last one per term."""
+    runs = _t(spark, folder).import_runs
+    loads = _kept_state(spark, folder).table("loads")
+    merge.insert_only_merge(spark, provisioning.successful_loads(runs), loads, ["run_id", "term"])
+    return provisioning.import_ledger(runs)
 
 
 def shrink_guard(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,30 +343,41 @@ def backfill_stats(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.backfill_stats(resolution, tracked, backfill.skipped_sections(scope), gathered)
 
 
+def _kept_state(spark: SparkSession, folder: str) -> daily.RunState:
+    """Ledger and tracking tables kept for ``folder`` from run to run."""
+    session.checkpoint_root(spark)
+    return daily.RunState(spark, session.kept_folder(spark, folder, "runs"))
+
+
 def merge_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Add new section tracking rows to the tracking table kept for ``folder``; a second run adds none."""
-    target = session.kept_folder(spark, folder, "section_tracking")
-    if not merge.table_exists(spark, target):
-        backfill.create_section_tracking_table(spark, target)
-    return backfill.merge_sections(spark, section_tracking(spark, folder), target, dry_run=False)
+    target = _kept_state(spark, folder).table("section_tracking")
+    return backfill.merge_sections(spark, section_tracking(spark, folder), target)
 
 
 def merge_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     """Add new enrollment tracking rows to the tracking table kept for ``folder``; a second run adds none."""
-    target = session.kept_folder(spark, folder, "enrollment_tracking")
-    if not merge.table_exists(spark, target):
-        backfill.create_enrollment_tracking_table(spark, target)
+    target = _kept_state(spark, folder).table("enrollment_tracking")
     return backfill.merge_enrollments(spark, enrollment_tracking(spark, folder), target, dry_run=False)
 
 
-def run_terms(spark: SparkSession, folder: str, terms: Sequence[str] = ("202620",)) -> DataFrame:
-    """The daily run for chosen terms, into new feed files and new tracking tables."""
+def run_terms(
+    spark: SparkSession, folder: str, terms: Sequence[str] = ("202620",), options: daily.RunOptions = daily.RunOptions(),
+    state: daily.RunState | None = None,
+) -> DataFrame:
+    """The daily run for chosen terms. Unless ``state`` is given, it starts from empty tracking tables."""
     out = session.new_run_folder(spark, "daily")
-    backfill.create_section_tracking_table(spark, f"{out}/section_tracking")
-    backfill.create_enrollment_tracking_table(spark, f"{out}/enrollment_tracking")
-    return daily.run_terms(
-        spark, folder, terms, f"{out}/feeds", f"{out}/section_tracking", f"{out}/enrollment_tracking"
-    )
+    t = _t(spark, folder, sorted({term.strip() for term in terms}))
+    return daily.run_terms(t, state or daily.RunState(spark, f"{out}/state"), f"{out}/feeds", options)
+
+
+DEFAULT_SERIES = (daily.RunOptions(dry_run=True), daily.RunOptions(track=False), daily.RunOptions(), daily.RunOptions())
+
+
+def run_series(spark: SparkSession, folder: str, runs: Sequence[daily.RunOptions] = DEFAULT_SERIES) -> DataFrame:
+    """Daily runs over all terms, one after the other: by default one dry, one without tracking, and two full ones."""
+    out = session.new_run_folder(spark, "series")
+    return daily.run_series(_t(spark, folder), daily.RunState(spark, f"{out}/state"), f"{out}/feeds", runs)
 
 
 # Platform reports and change sets ----------------------------------------------
@@ -368,14 +396,27 @@ def critical_courses(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpublished_report(spark: SparkSession, folder: str) -> DataFrame:
     """The detailed report, also written as one JSON document per platform term."""
-    report = reports.unpublished_report(_t(spark, folder).lms_courses).cache()
     out = session.new_run_folder(spark, "reports") + "/unpublished"
+    report = reports.unpublished_report(_t(spark, folder).lms_courses).checkpoint()
     sinks.write_json_arrays(
         report, out, "enrollment_term_id", [F.coalesce(F.col("name"), F.lit("")), F.col("id")]
     )
     return report
 
 
+def unpublished_briefing(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily briefing, also kept as one JSON document per platform term."""
+    courses = _t(spark, folder).lms_courses
+    root = session.kept_folder(spark, folder, "briefings")
+    briefing = reports.unpublished_briefing(courses).checkpoint()
+    document = F.to_json(F.struct(*briefing.columns), {"ignoreNullFields": "false"})
+    sinks.replace_listing(
+        briefing.withColumn("value", document), root, F.col("enrollment_term_id"),
+        parts=courses.select("enrollment_term_id").distinct(), columns=["value"], kind="text",
+    )
+    return briefing
+
+
 def sections_starting_on(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sections_starting_on(_t(spark, folder).lms_courses)
 
@@ -399,8 +440,8 @@ def section_date_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def section_date_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Date requests that bring platform sections in line with the SIS, also written as one CSV file per term."""
     t = _t(spark, folder)
-    requests = changes.section_date_drift(section_tracking(spark, folder), t.sections, t.lms_courses).cache()
     out = session.new_run_folder(spark, "date_requests")
+    requests = changes.section_date_drift(section_tracking(spark, folder), t.sections, t.lms_courses).checkpoint()
     sinks.write_partitioned_csv(requests, out, landed.DATE_REQUEST_COLUMNS, "term", ["lms_section_id"])
     return requests
 
@@ -417,6 +458,12 @@ def course_end_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.course_end_outcomes(changes.course_end_changes(t.lms_courses), t.update_results)
 
 
+def invitation_acceptances(spark: SparkSession, folder: str) -> DataFrame:
+    """Course invitations to accept for everyone whom the SIS counts as enrolled."""
+    t = _t(spark, folder)
+    return changes.invitation_acceptances(t.lms_enrollments, t.lms_courses, enrollments_feed(spark, folder))
+
+
 def update_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return changes.update_outcomes(changes.section_update_results(t.section_date_requests, t.lms_courses))
@@ -434,30 +481,37 @@ def unresolved_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_terms_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the active-terms listing as the newest snapshot version and read it back."""
-    root = session.new_run_folder(spark, "snapshots") + "/lms_terms"
-    sinks.write_snapshot_version(platform.active_terms(_t(spark, folder).lms_terms), root)
-    return sinks.read_latest_snapshot(spark, root)
+    """Store the active-terms listing in place of the earlier one and read it back."""
+    root = session.kept_folder(spark, folder, "terms")
+    terms = platform.active_terms(_t(spark, folder).lms_terms)
+    sinks.replace_listing(terms, root)
+    return sinks.read_listing(spark, root, terms.schema)
 
 
-def term_course_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def term_course_snapshot(spark: SparkSession, folder: str, lms_terms: Sequence[int] | None = None) -> DataFrame:
+    """Store the courses of the given platform terms (default: all) in place of their earlier ones; returns the whole listing."""
     t = _t(spark, folder)
-    root = session.new_run_folder(spark, "snapshots") + "/term_courses"
-    sinks.write_snapshot_version(platform.term_course_snapshot(t.lms_courses, t.lms_terms), root)
-    return sinks.read_latest_snapshot(spark, root)
+    root = session.kept_folder(spark, folder, "term_courses")
+    courses, terms = t.lms_courses, t.lms_terms.select("id")
+    if lms_terms is not None:
+        courses, terms = courses.where(F.col("enrollment_term_id").isin(*lms_terms)), terms.where(F.col("id").isin(*lms_terms))
+    listing = platform.term_course_snapshot(courses, t.lms_terms)
+    sinks.replace_listing(listing, root, F.col("enrollment_term_id"), parts=terms)
+    return sinks.read_listing(spark, root, listing.schema)
 
 
 def enrollment_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Every platform enrollment flattened: user fields as columns, id as enrollment_id."""
-    return platform.flatten_enrollments(_t(spark, folder).lms_enrollments)
+    return platform.flatten_enrollments(_t(spark, folder).as_stored("lms_enrollments"))
 
 
 def section_listing(
     spark: SparkSession, folder: str, course_id: int | str = 4100000000, section_id: int | str | None = 5200000002
 ) -> DataFrame:
     """Enrollments of one course or section, also saved as one JSON document."""
-    listing = platform.section_listing(_t(spark, folder).lms_enrollments, course_id, section_id).cache()
-    sinks.write_json_arrays(listing, session.new_run_folder(spark, "listings"), "course_id", ["enrollment_id"])
+    out = session.new_run_folder(spark, "listings")
+    listing = platform.section_listing(_t(spark, folder).lms_enrollments, course_id, section_id).checkpoint()
+    sinks.write_json_arrays(listing, out, "course_id", ["enrollment_id"])
     return listing
 
 
@@ -521,6 +575,15 @@ def registration_status_mix(spark: SparkSession, folder: str) -> DataFrame:
     return quality.registration_status_mix(t.registrations, t.registration_statuses)
 
 
+def term_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """For every active section, whether its course is published and how many people still lack access."""
+    t = _t(spark, folder)
+    return quality.term_readiness(
+        t.sections, t.registrations, t.instructor_assignments, t.identities,
+        section_tracking(spark, folder), t.lms_courses, t.lms_enrollments,
+    )
+
+
 def section_headcounts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return quality.section_headcounts(t.sections, t.registrations, t.instructor_assignments)

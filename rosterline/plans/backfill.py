@@ -46,6 +46,16 @@ def unresolved_term_errors(resolution: DataFrame) -> DataFrame:
     )
 
 
+def required_terms(resolution: DataFrame) -> DataFrame:
+    """The resolution of terms that must all be on the platform: reading the id of one that isn't fails."""
+    message = F.concat(F.lit("no active platform term for SIS term "), F.col("term"))
+    return resolution.select(
+        "term",
+        F.when(F.col("resolved"), F.col("lms_term_id")).otherwise(F.raise_error(message).cast("bigint")).alias("lms_term_id"),
+        F.lit(True).alias("resolved"),
+    )
+
+
 def platform_sections(lms_courses: DataFrame) -> DataFrame:
     """One row per (course, section element) of the course snapshot; repeated course rows once."""
     exploded = lms_courses.select(
@@ -184,23 +194,27 @@ def create_section_tracking_table(spark: SparkSession, path: str, with_sis_colum
     schema = schemas.TRACKED_SECTIONS
     if not with_sis_columns:
         schema = type(schema)([f for f in schema.fields if f.name not in SECTION_OPTIONAL_COLUMNS])
-    merge.create_table(spark, path, schema)
+    merge.create_table(spark, path, schema, parts=["term"])
 
 
 def create_enrollment_tracking_table(spark: SparkSession, path: str) -> None:
-    merge.create_table(spark, path, schemas.TRACKED_ENROLLMENTS)
+    merge.create_table(spark, path, schemas.TRACKED_ENROLLMENTS, parts=["term"])
 
 
-def merge_sections(spark: SparkSession, tracked: DataFrame, target_path: str, dry_run: bool = False) -> DataFrame:
+def merge_sections(
+    spark: SparkSession, tracked: DataFrame, target: str | merge.FolderTable | merge.NamedTable, dry_run: bool = False
+) -> DataFrame:
     """Insert section tracking rows whose key is new; the SIS id columns are kept
     only when the target table has both."""
     return merge.insert_only_merge(
-        spark, tracked, target_path, SECTION_TRACKING_KEY,
+        spark, tracked, target, SECTION_TRACKING_KEY,
         optional_columns=SECTION_OPTIONAL_COLUMNS, dry_run=dry_run,
     )
 
 
-def merge_enrollments(spark: SparkSession, tracked: DataFrame, target_path: str, dry_run: bool = True) -> DataFrame:
+def merge_enrollments(
+    spark: SparkSession, tracked: DataFrame, target: str | merge.FolderTable | merge.NamedTable, dry_run: bool = True
+) -> DataFrame:
     """Insert enrollment tracking rows whose key is new. A dry run (the default)
     only returns what would be inserted."""
-    return merge.insert_only_merge(spark, tracked, target_path, ENROLLMENT_TRACKING_KEY, dry_run=dry_run)
+    return merge.insert_only_merge(spark, tracked, target, ENROLLMENT_TRACKING_KEY, dry_run=dry_run)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import dates, text
 from rosterline.plans.backfill import platform_sections
+from rosterline.plans.quality import sis_enrollment_keys
 
 DEFAULT_TERM = "202630"
+SIS_ID_PREFIX = "sis_section_id:"
 DEFAULT_END_AT = "2026-08-07T17:00:00Z"
 
 
@@ -144,18 +146,34 @@ def course_end_outcomes(course_changes: DataFrame, results: DataFrame) -> DataFr
     )
 
 
+def invitation_acceptances(lms_enrollments: DataFrame, lms_courses: DataFrame, feed: DataFrame) -> DataFrame:
+    """Pending invitations of everyone whom the enrollment feed has as active in that section and role."""
+    pending = lms_enrollments.where(
+        (F.col("enrollment_state") == "invited") & ~F.coalesce("invitation_accepted", F.lit(False))
+    )
+    invited = sis_enrollment_keys(
+        pending, lms_courses, "course_id", F.col("id").alias("enrollment_id"), "course_section_id",
+        F.col("user_id").alias("lms_user_id"), "type",
+    )
+    enrolled = feed.where(F.col("status") == "active").select("section_id", "user_id", "role")
+    return invited.join(enrolled, ["section_id", "user_id", "role"], "left_semi").select(
+        "course_id", "enrollment_id", "course_section_id", "lms_user_id", "type"
+    ).distinct()
+
+
 def section_update_results(requests: DataFrame, lms_courses: DataFrame) -> DataFrame:
     """What applying the request file to the platform snapshot would do, per request row.
 
     outcome is 'skipped' for rows the change set rejects, 'failure' when the
     section id is not a section of the snapshot ('unknown_section') or a
     non-blank date is not a valid ISO date or date-time ('invalid_date'),
-    else 'success'. course_id is the course of a known section.
+    else 'success'. course_id is the course of a known section. A section is
+    named by its id or, after 'sis_section_id:', by its SIS id.
     """
     t = _trimmed_requests(requests)
-    sections = platform_sections(lms_courses).select(
-        F.col("section_id").cast("string").alias("__sid"), "course_id"
-    ).distinct()
+    names = F.array(F.col("section_id").cast("string"), F.concat(F.lit(SIS_ID_PREFIX), "sis_section_id"))
+    named = platform_sections(lms_courses).select(F.explode(names).alias("__sid"), "course_id")
+    sections = named.groupBy("__sid").agg(F.min("course_id").alias("course_id"))
     joined = t.join(sections, t["__id"] == sections["__sid"], "left")
 
     def bad_date(c: F.Column) -> F.Column:

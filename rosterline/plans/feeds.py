@@ -76,6 +76,19 @@ def users_feed(roster: DataFrame, lms_users: DataFrame) -> DataFrame:
     return joins.not_in_keys(users, "user_id", existing_user_ids(lms_users), "sis_user_id")
 
 
+def instructor_users_feed(instructors: DataFrame, roster: DataFrame, lms_users: DataFrame) -> DataFrame:
+    """New-user feed of instructors whom neither the platform nor the term's student feed has.
+
+    ``instructors`` has a row per term, section and usable identity.
+    """
+    people = instructors.select(
+        "term_code", F.col("id").alias("student_id"), "first_name", "last_name", F.col("pidm").alias("integration_id"),
+        text.derive_email(F.col("first_name"), F.col("last_name")).alias("email"),
+    ).distinct()
+    students = cleaned_users(roster).select("term_code", "user_id").distinct()
+    return users_feed(people, lms_users).join(students, ["term_code", "user_id"], "left_anti")
+
+
 def new_users(roster: DataFrame, lms_users: DataFrame) -> DataFrame:
     uid = text.clean_text(F.col("student_id"))
     ids = roster.select("term_code", uid.alias("user_id")).where(F.col("user_id") != "").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterline.operators.flatten import flatten
 
 PREVIEW_ROWS = 10
 
@@ -38,15 +39,12 @@ def term_course_snapshot(lms_courses: DataFrame, lms_terms: DataFrame) -> DataFr
 
 
 def flatten_enrollments(lms_enrollments: DataFrame) -> DataFrame:
-    """Enrollment records flattened: ``id`` as enrollment_id, ``user.name`` as user_name."""
-    return lms_enrollments.select(
-        "course_id",
-        F.col("id").alias("enrollment_id"),
-        "user_id", "course_section_id", "type", "enrollment_state", "invitation_accepted",
-        F.col("user.name").alias("user_name"),
-        "sis_user_id", "html_url",
-        F.col("user.sis_user_id").alias("user_sis_user_id"),
-    )
+    """Enrollment records flattened: ``id`` as enrollment_id, ``user.name`` as user_name.
+
+    The usual columns come first, then whatever else the records have.
+    """
+    flat = flatten(lms_enrollments, {"id": "enrollment_id"})
+    return flat.select(*LISTING_COLUMNS, *[f"`{c}`" for c in flat.columns if c not in LISTING_COLUMNS])
 
 
 def whole_number(value: int | str | None) -> Column:

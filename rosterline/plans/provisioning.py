@@ -39,6 +39,24 @@ COMPLETION_SCHEMA = T.StructType([
 ])
 
 
+@dataclass
+class TermExtracts:
+    """What the SIS says about all terms. The roster and the courses each go into several feeds."""
+
+    roster: DataFrame
+    courses: DataFrame
+    enrollments: DataFrame
+
+    def persist(self) -> "TermExtracts":
+        self.roster.persist(StorageLevel.MEMORY_AND_DISK)
+        self.courses.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        self.roster.unpersist()
+        self.courses.unpersist()
+
+
 @dataclass
 class TermFeeds:
     """The four feeds of all terms, plus the terms that have roster rows."""
@@ -53,40 +71,44 @@ class TermFeeds:
         return {"users": self.users, "courses": self.courses, "sections": self.sections,
                 "enrollments": self.enrollments}
 
-    def frames(self) -> tuple[DataFrame, ...]:
-        return (self.roster_terms, self.users, self.courses, self.sections, self.enrollments)
 
-    def persist(self) -> "TermFeeds":
-        for df in self.frames():
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def unpersist(self) -> None:
-        for df in self.frames():
-            df.unpersist()
-
-
-def build_feeds(t: TableSource, email_domain: str | None = None) -> TermFeeds:
+def read_extracts(t: TableSource, email_domain: str | None = None) -> TermExtracts:
     kwargs = {"email_domain": email_domain} if email_domain else {}
-    roster = extracts.student_roster(t.registrations, t.identities, t.registration_statuses, **kwargs)
-    course_rows = extracts.course_extract(t.sections, t.course_catalog)
-    enrollment_pairs = extracts.enrollment_pairs(
-        t.registrations, t.identities, t.registration_statuses, t.sections, t.instructor_assignments
+    return TermExtracts(
+        roster=extracts.student_roster(t.registrations, t.identities, t.registration_statuses, **kwargs),
+        courses=extracts.course_extract(t.sections, t.course_catalog),
+        enrollments=extracts.enrollment_pairs(
+            t.registrations, t.identities, t.registration_statuses, t.sections, t.instructor_assignments
+        ),
     )
-    courses = feeds.courses_feed(course_rows, t.lms_courses)
+
+
+def feeds_against(extracted: TermExtracts, lms_users: DataFrame, lms_courses: DataFrame) -> TermFeeds:
+    """The feeds of what the platform lacks; of its tables, only the SIS ids are used."""
+    courses = feeds.courses_feed(extracted.courses, lms_courses)
     return TermFeeds(
-        roster_terms=roster.select(F.col("term_code").alias("term")).distinct(),
-        users=feeds.users_feed(roster, t.lms_users).withColumnRenamed("term_code", "term"),
+        roster_terms=extracted.roster.select(F.col("term_code").alias("term")).distinct(),
+        users=feeds.users_feed(extracted.roster, lms_users).withColumnRenamed("term_code", "term"),
         courses=courses.withColumn("term", F.col("term_id")),
-        sections=feeds.sections_feed(course_rows, t.lms_courses).withColumn("term", F.col("term_id")),
-        enrollments=feeds.enrollments_feed_from_pairs(enrollment_pairs),
+        sections=feeds.sections_feed(extracted.courses, lms_courses).withColumn("term", F.col("term_id")),
+        enrollments=feeds.enrollments_feed_from_pairs(extracted.enrollments),
     )
 
 
+def build_feeds(t: TableSource, email_domain: str | None = None) -> TermFeeds:
+    return feeds_against(read_extracts(t, email_domain), t.lms_users, t.lms_courses)
+
+
 def _count_per_term(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("term").agg(F.count(F.lit(1)).alias(name))
 
 
+def mode_of_counts() -> F.Column:
+    """'batch' (full replace) when the feeds have no new course and no new section."""
+    nothing_new = (F.col("courses_rows") == 0) & (F.col("sections_rows") == 0)
+    return F.when(nothing_new, F.lit("batch")).otherwise(F.lit("incremental"))
+
+
 def load_mode(roster_terms: DataFrame, courses_feed_rows: DataFrame, sections_feed_rows: DataFrame) -> DataFrame:
     """Per roster term: 'batch' (full replace) when no course and no section is new."""
     c = _count_per_term(courses_feed_rows.withColumn("term", F.col("term_id")), "courses_rows")
@@ -96,20 +118,21 @@ def load_mode(roster_terms: DataFrame, courses_feed_rows: DataFrame, sections_fe
         F.coalesce("courses_rows", F.lit(0)).alias("courses_rows"),
         F.coalesce("sections_rows", F.lit(0)).alias("sections_rows"),
     )
-    mode = F.when((F.col("courses_rows") == 0) & (F.col("sections_rows") == 0), F.lit("batch")).otherwise(
-        F.lit("incremental")
-    )
-    return counts.withColumn("mode", mode)
+    return counts.withColumn("mode", mode_of_counts())
 
 
-def import_ledger(import_runs: DataFrame) -> DataFrame:
-    """Last successful import per term that carried an enrollment feed."""
-    ok = import_runs.where(
+def successful_loads(import_runs: DataFrame) -> DataFrame:
+    """Import runs that loaded an enrollment feed."""
+    return import_runs.where(
         F.col("term").isNotNull()
         & F.col("workflow_state").isin(*SUCCESSFUL_IMPORT_STATES)
         & F.col("enrollment_rows").isNotNull()
     )
-    last = ok.groupBy("term").agg(F.max(F.struct("run_id", "enrollment_rows", "created_at")).alias("r"))
+
+
+def import_ledger(import_runs: DataFrame) -> DataFrame:
+    """Last successful import per term that carried an enrollment feed."""
+    last = successful_loads(import_runs).groupBy("term").agg(F.max(F.struct("run_id", "enrollment_rows", "created_at")).alias("r"))
     return last.select("term", "r.run_id", "r.enrollment_rows", "r.created_at")
 
 
@@ -128,13 +151,16 @@ def shrink_guard(
     against the last successful import blocks. Exactly the limit passes.
     """
     current = _count_per_term(enrollments_feed_rows, "current_rows")
-    prev = ledger.select("term", F.col("enrollment_rows").alias("previous_rows"))
-    rows = (
-        modes.select("term", "mode")
-        .join(current, "term", "left")
-        .join(prev, "term", "left")
-        .withColumn("current_rows", F.coalesce("current_rows", F.lit(0)))
+    counted = modes.select("term", "mode").join(current, "term", "left").withColumn(
+        "current_rows", F.coalesce("current_rows", F.lit(0))
     )
+    return guard_counts(counted, ledger, limit, force)
+
+
+def guard_counts(counted: DataFrame, ledger: DataFrame, limit: float, force: bool) -> DataFrame:
+    """The verdicts of :func:`shrink_guard` from the ``current_rows`` and ``mode`` of each term."""
+    prev = ledger.select("term", F.col("enrollment_rows").alias("previous_rows"))
+    rows = counted.select("term", "mode", "current_rows").join(prev, "term", "left")
     cur, prv = F.col("current_rows"), F.col("previous_rows")
     computed = (F.col("mode") == "batch") & F.lit(not force) & (cur != 0) & prv.isNotNull() & (prv != 0)
     pct = F.when(computed, (prv - cur).cast("double") / prv.cast("double") * F.lit(100.0))
@@ -164,9 +190,10 @@ def feed_columns() -> dict[str, list[str]]:
 
 
 def file_order(name: str) -> list[str]:
-    """Columns that the rows of a feed file are sorted by; enrollments go section by section and role by role."""
-    columns = feed_columns()[name]
-    return ["section_id", "role", "user_id", "status"] if name == "enrollments" else columns
+    """Columns that the rows of a feed file are sorted by; courses and enrollments go section by section."""
+    if name == "courses":
+        return ["integration_id", "course_id"]  # the integration id of a course is its section's id
+    return ["section_id", "role", "user_id", "status"] if name == "enrollments" else feed_columns()[name]
 
 
 def write_feed_files(
@@ -176,29 +203,33 @@ def write_feed_files(
     and return this run's id and manifest rows (term, feed, rows, path, run_id).
 
     Every file is a CSV with header in a fixed order of rows, so that equal feeds
-    give equal files. The manifest is appended after the files, and a completion
-    marker per term after the manifest. Callers persist ``f``, whose feeds are
-    read for the files and for their counts.
+    give equal files. Rows are counted while they are written. The manifest is
+    appended after the files, and a completion marker per term after the manifest.
     """
     run_id = uuid.uuid4().hex
     scope = f.roster_terms if terms is None else f.roster_terms.join(terms.select("term"), "term", "left_semi")
+    chosen = sorted(r["term"] for r in scope.collect())  # a campus has a few terms a year
     path = f"{out_root}/{run_id}"
-    manifest = None
+    manifest = []
     for name, columns in feed_columns().items():
-        rows = f.by_name()[name].join(scope, "term", "left_semi")
-        sinks.write_partitioned_csv(rows, f"{path}/{name}", columns, "term", file_order(name))
-        counts = _count_per_term(rows, "rows").select(
-            "term", F.lit(name).alias("feed"), "rows",
-            F.concat(F.lit(f"{path}/{name}/term="), F.col("term")).alias("path"), F.lit(run_id).alias("run_id"),
-        )
-        manifest = counts if manifest is None else manifest.unionByName(counts)
-    manifest.coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
-    scope.select("term", F.lit(run_id).alias("run_id")).coalesce(1).write.mode("append").parquet(
-        f"{out_root}/_complete"
-    )
+        rows = f.by_name()[name].where(F.col("term").isin(chosen))
+        written = sinks.write_partitioned_csv(rows, f"{path}/{name}", columns, "term", file_order(name), count=chosen)
+        manifest += [(term, name, n, f"{path}/{name}/term={term}", run_id) for term, n in written.items() if n]
+    _append_small(spark.createDataFrame(manifest, MANIFEST_SCHEMA), f"{out_root}/_manifest")
+    _append_small(spark.createDataFrame([(term, run_id) for term in chosen], COMPLETION_SCHEMA), f"{out_root}/_complete")
     return run_id, read_manifest(spark, out_root).where(F.col("run_id") == run_id)
 
 
+def _append_small(rows: DataFrame, path: str) -> None:
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
+def feed_counts(terms: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Rows of each feed for every one of ``terms``: users_rows, courses_rows, sections_rows, enrollments_rows."""
+    counted = [F.coalesce(F.sum(F.when(F.col("feed") == n, F.col("rows"))), F.lit(0)).alias(f"{n}_rows") for n in FEED_NAMES]
+    return terms.join(manifest.select("term", "feed", "rows"), "term", "left").groupBy("term").agg(*counted)
+
+
 def read_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     """Manifest rows of completed terms only (term and run both marked complete)."""
     manifest = sinks.read_optional_parquet(spark, f"{out_root}/_manifest", MANIFEST_SCHEMA)
@@ -213,23 +244,25 @@ def completed_terms(spark: SparkSession, out_root: str) -> DataFrame:
 
 def feed_files(spark: SparkSession, t: TableSource, out_root: str) -> DataFrame:
     """Write every term's feeds and return the manifest (term, feed, rows)."""
-    f = build_feeds(t).persist()
-    _, written = write_feed_files(spark, f, out_root)
-    f.unpersist()
+    extracted = read_extracts(t).persist()
+    _, written = write_feed_files(spark, feeds_against(extracted, t.lms_users, t.lms_courses), out_root)
+    extracted.unpersist()
     return written.select("term", "feed", "rows")
 
 
 def resume_feed_files(spark: SparkSession, t: TableSource, out_root: str) -> DataFrame:
     """Finish an interrupted run: write feeds only for terms without a completion
     marker, then return the whole manifest with ``resumed`` true for rows
-    written now. A second call writes nothing."""
-    f = build_feeds(t).persist()
-    done = completed_terms(spark, out_root).checkpoint(eager=True)
-    missing = f.roster_terms.join(done, "term", "left_anti").checkpoint(eager=True)
+    written now. Only the missing terms are read; a second call writes nothing."""
+    done = {r["term"] for r in completed_terms(spark, out_root).collect()}
+    known = {r[0] for r in t.registrations.select("term_code").distinct().collect()} - {None}
     run_id = None
-    if not missing.isEmpty():
-        run_id, _ = write_feed_files(spark, f, out_root, terms=missing)
-    f.unpersist()
+    if known - done:
+        missing = TableSource(spark, t.folder, sorted(known - done))
+        extracted = read_extracts(missing).persist()
+        if not extracted.roster.isEmpty():
+            run_id, _ = write_feed_files(spark, feeds_against(extracted, t.lms_users, t.lms_courses), out_root)
+        extracted.unpersist()
     manifest = read_manifest(spark, out_root)
     resumed = (F.col("run_id") == F.lit(run_id)) if run_id else F.lit(False)
     return manifest.select("term", "feed", "rows", F.coalesce(resumed, F.lit(False)).alias("resumed"))
@@ -247,25 +280,23 @@ def provision_terms(
     Terms are the registration terms. A term without roster rows is
     'aborted': nothing is written for it and it has no mode or verdict.
     """
-    f = build_feeds(t).persist()
-    terms = t.registrations.where(F.col("term_code").isNotNull()).select(F.col("term_code").alias("term")).distinct()
-    counts = terms
-    for name, df in f.by_name().items():
-        counts = counts.join(_count_per_term(df, f"{name}_rows"), "term", "left")
-    counts = counts.select(
-        "term", *[F.coalesce(F.col(f"{n}_rows"), F.lit(0)).alias(f"{n}_rows") for n in FEED_NAMES]
-    )
-    write_feed_files(spark, f, out_root)
-    modes = load_mode(f.roster_terms, f.courses, f.sections)
-    guard = shrink_guard(modes, f.enrollments, import_ledger(t.import_runs), limit=limit, force=force)
-    decided = guard.select("term", "mode", "verdict")
-    result = counts.join(decided, "term", "left").select(
+    extracted = read_extracts(t).persist()
+    f = feeds_against(extracted, t.lms_users, t.lms_courses)
+    _, manifest = write_feed_files(spark, f, out_root)
+    terms = t.registrations.where(F.col("term_code").isNotNull()).select(F.col("term_code").alias("term")).distinct().checkpoint()
+    aborted = [r["term"] for r in terms.join(f.roster_terms, "term", "left_anti").collect()]
+    for name, rows in f.by_name().items() if aborted else ():
+        unwritten = _count_per_term(rows.where(F.col("term").isin(aborted)), "rows")
+        manifest = manifest.unionByName(unwritten.withColumn("feed", F.lit(name)), allowMissingColumns=True)
+    counts = feed_counts(terms, manifest).checkpoint()
+    extracted.unpersist()
+    ready = counts.where(~F.col("term").isin(aborted)).withColumns({"mode": mode_of_counts(), "current_rows": F.col("enrollments_rows")})
+    guard = guard_counts(ready, import_ledger(t.import_runs), limit, force)
+    return counts.join(guard.select("term", "mode", "verdict"), "term", "left").select(
         "term", *[f"{n}_rows" for n in FEED_NAMES],
         F.when(F.col("mode").isNull(), F.lit("aborted"))
         .when(F.col("verdict") == "block", F.lit("blocked"))
         .otherwise(F.lit("ready"))
         .alias("outcome"),
         "mode", "verdict",
-    ).checkpoint(eager=True)
-    f.unpersist()
-    return result
+    )

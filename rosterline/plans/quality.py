@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterline.functions import ids
 from rosterline.operators import filters, joins
 from rosterline.plans import feeds
-from rosterline.plans.backfill import campus_id
+from rosterline.plans.backfill import campus_id, with_person_keys
 
 
 def email_collisions(roster: DataFrame) -> DataFrame:
@@ -124,26 +124,31 @@ def account_term_summary(course_extract: DataFrame) -> DataFrame:
     )
 
 
-def platform_enrollment_keys(lms_enrollments: DataFrame, lms_courses: DataFrame) -> DataFrame:
-    """Active or invited student and teacher enrollments as SIS (section_id, user_id, role)."""
-    roles = F.when(F.col("type") == "StudentEnrollment", F.lit("student")).when(
-        F.col("type") == "TeacherEnrollment", F.lit("teacher")
-    )
-    live = lms_enrollments.where(
-        F.col("type").isin("StudentEnrollment", "TeacherEnrollment")
-        & F.col("enrollment_state").isin("active", "invited")
-    )
-    rows = live.select(
+def enrollment_role(kind: F.Column) -> F.Column:
+    """SIS role of a platform enrollment type; NULL for types the SIS doesn't know."""
+    return F.when(kind == "StudentEnrollment", F.lit("student")).when(kind == "TeacherEnrollment", F.lit("teacher"))
+
+
+def sis_enrollment_keys(enrollments: DataFrame, lms_courses: DataFrame, *columns: F.Column) -> DataFrame:
+    """Student and teacher enrollments as distinct SIS (section_id, user_id, role), with further ``columns`` of theirs."""
+    rows = enrollments.select(
         F.col("course_section_id").alias("lms_section_id"),
-        campus_id(live).alias("user_id"),
-        roles.alias("role"),
-    ).where(filters.non_blank("user_id")).distinct()
+        campus_id(enrollments).alias("user_id"),
+        enrollment_role(F.col("type")).alias("role"),
+        *columns,
+    ).where(filters.non_blank("user_id") & F.col("role").isNotNull()).distinct()
     secs = lms_courses.select(F.explode("sections").alias("s")).select(
         F.col("s.id").alias("lms_section_id"), ids.parse_section_id(F.col("s.sis_section_id")).alias("p")
     ).where(F.col("p").isNotNull()).select(
         "lms_section_id", ids.section_id(F.col("p.term"), F.col("p.crn")).alias("section_id")
     ).distinct()
-    return rows.join(secs, "lms_section_id", "inner").select("section_id", "user_id", "role").distinct()
+    return rows.join(secs, "lms_section_id", "inner").drop("lms_section_id").distinct()
+
+
+def platform_enrollment_keys(lms_enrollments: DataFrame, lms_courses: DataFrame) -> DataFrame:
+    """Active or invited student and teacher enrollments as SIS (section_id, user_id, role)."""
+    live = lms_enrollments.where(F.col("enrollment_state").isin("active", "invited"))
+    return sis_enrollment_keys(live, lms_courses).select("section_id", "user_id", "role")
 
 
 def enrollment_reconciliation(enrollments_feed_rows: DataFrame, platform_keys: DataFrame) -> DataFrame:
@@ -189,6 +194,53 @@ def untracked_sections(
     )
 
 
+def term_readiness(
+    sections: DataFrame, registrations: DataFrame, assignments: DataFrame, identities: DataFrame,
+    tracking: DataFrame, lms_courses: DataFrame, lms_enrollments: DataFrame,
+) -> DataFrame:
+    """For every active section: is its course published, and who still lacks access to it?
+
+    People expected by the SIS and people present on the platform are grouped
+    once by section, role and person, then counted per section. An enrollment
+    whose campus id belongs to no current identity gives access to nobody.
+    """
+    key = ["term_code", "crn"]
+    tracked = tracking.select(F.col("term").alias("term_code"), "crn", "course_id", "section_id").distinct()
+    open_courses = lms_courses.select(
+        F.col("id").alias("course_id"), F.col("workflow_state").isin("available", "completed").alias("open")
+    ).distinct()
+    platform = tracked.join(open_courses, "course_id", "left").groupBy(*key).agg(F.max("open").alias("published"))
+
+    live = lms_enrollments.where(F.col("enrollment_state").isin("active", "invited", "completed"))
+    seats = live.select(
+        F.col("course_section_id").alias("section_id"), campus_id(live).alias("campus_id"), enrollment_role(F.col("type")).alias("role")
+    ).where(F.col("role").isNotNull()).distinct()
+    present = with_person_keys(seats.join(tracked, "section_id"), identities).where(F.col("pidm").isNotNull())
+    students = registrations.where(F.col("rsts_code").isin("RE", "RW"))
+    teachers = filters.primary_instructors(assignments)
+    people = (
+        students.select(*key, F.lit("student").alias("role"), "pidm", F.lit(True).alias("expected"))
+        .union(teachers.select(*key, F.lit("teacher"), "pidm", F.lit(True)))
+        .union(present.select(*key, "role", "pidm", F.lit(False)))
+        .groupBy(*key, "role", "pidm")
+        .agg(F.max("expected").alias("expected"), F.min("expected").alias("missing"))
+    )
+    counts = people.where("expected").groupBy(*key).agg(*[
+        F.count_if((F.col("role") == role) & condition).alias(name)
+        for role, condition, name in (
+            ("student", F.lit(True), "students"), ("student", F.col("missing"), "missing_students"),
+            ("teacher", F.lit(True), "instructors"), ("teacher", F.col("missing"), "missing_instructors"),
+        )
+    ])
+    active = filters.active_sections(sections).select(*key).distinct()
+    return active.join(platform, key, "left").join(counts, key, "left").select(
+        *key,
+        F.col("published").isNotNull().alias("tracked"),
+        F.coalesce("published", F.lit(False)).alias("published"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("students", "missing_students", "instructors", "missing_instructors")],
+    )
+
+
 def feed_integrity(
     feed: DataFrame, roster: DataFrame, lms_users: DataFrame, course_extract: DataFrame, lms_courses: DataFrame
 ) -> DataFrame:

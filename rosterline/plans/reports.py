@@ -82,6 +82,39 @@ def critical_courses(lms_courses: DataFrame, target: dt.date = DEFAULT_TARGET_DA
     )
 
 
+def unpublished_briefing(lms_courses: DataFrame, target: dt.date = DEFAULT_TARGET_DATE) -> DataFrame:
+    """One document per platform term: counts, unpublished courses by account, and those with sections on ``target``.
+
+    Courses are gathered per account first, and accounts per term after that.
+    """
+    names = F.array_sort(F.transform("matching", lambda s: F.coalesce(s["name"], F.lit(UNNAMED_SECTION))))
+    n = F.size("matching").cast("bigint")
+    entry = F.struct("id", "name", F.coalesce("course_code", F.lit(NO_COURSE_CODE)).alias("course_code"), "workflow_state")
+    critical = F.struct(
+        F.col("id").alias("course_id"), F.col("name").alias("course_name"), n.alias("sections_starting"), names.alias("section_names")
+    )
+    accounts = unpublished_courses(lms_courses, target).groupBy(
+        "enrollment_term_id", account_label(F.col("account_id")).alias("account")
+    ).agg(
+        F.array_sort(F.collect_set(entry)).alias("courses"),
+        F.collect_set(F.when(n > 0, critical)).alias("critical"),
+    )
+    terms = accounts.groupBy("enrollment_term_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("account", "courses"))).alias("courses_by_department"),
+        F.array_sort(F.flatten(F.collect_list("critical"))).alias("critical_items"),
+    )
+    courses = F.aggregate(F.map_values("courses_by_department"), F.lit(0), lambda sum, c: sum + F.size(c))
+    sections = F.aggregate("critical_items", F.lit(0).cast("bigint"), lambda sum, c: sum + c["sections_starting"])
+    summary = F.struct(
+        courses.cast("bigint").alias("unpublished_courses"),
+        F.size("critical_items").cast("bigint").alias("courses_with_matching_sections"),
+        sections.alias("matching_sections"),
+    )
+    return terms.select(
+        "enrollment_term_id", F.lit(target.isoformat()).alias("date"), summary.alias("summary"), "courses_by_department", "critical_items"
+    )
+
+
 def unpublished_report(lms_courses: DataFrame, target: dt.date = DEFAULT_TARGET_DATE) -> DataFrame:
     """Detailed report rows: only matching sections, ordered by section id;
     rows ordered by name (NULL as '') then id."""

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -43,11 +42,32 @@ def read_json_snapshot(
             .json(path)
         )
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+        if e.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], with_corrupt)
         raise
 
 
+def read_json_lines_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a snapshot that has one record per line, whether the lines make up a JSON array or not.
+
+    Unlike a document that may break its lines anywhere, such a file is split
+    among tasks. Brackets and commas around the records are taken off, then each
+    record is parsed with ``schema``. Columns and missing paths are as in
+    :func:`read_json_snapshot`.
+    """
+    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
+    try:
+        lines = spark.read.text(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], with_corrupt)
+        raise
+    record = F.regexp_replace("value", r"^[\s\[,\ufeff]+|[\s\],]+$", "")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    parsed = lines.select(record.alias("record")).where("record != ''").select(F.from_json("record", with_corrupt, options).alias("r"))
+    return parsed.select("r.*")
+
+
 def snapshot_rows(df: DataFrame) -> DataFrame:
     """The well-formed records of a snapshot, without the corrupt-record column."""
     return df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
@@ -56,12 +76,10 @@ def snapshot_rows(df: DataFrame) -> DataFrame:
 def snapshot_counts(name: str, df: DataFrame) -> DataFrame:
     """One row: snapshot name, records read and records not matching the schema.
 
-    Spark only answers a question about the corrupt-record column alone from
-    parsed, stored records, so the parse is persisted and the counts are
-    taken from it.
+    ``df`` comes from :func:`read_json_lines_array`. Of whole documents, Spark
+    answers no question about the corrupt-record column alone.
     """
-    parsed = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return parsed.agg(
+    return df.agg(
         F.lit(name).alias("snapshot"),
         F.count_if(F.col(CORRUPT_COLUMN).isNull()).alias("rows"),
         F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("malformed"),

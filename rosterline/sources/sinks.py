@@ -1,7 +1,7 @@
 """Writers for feeds, reports, snapshots and ledgers.
 
 Writers never delete: every run writes into folders it names itself, and
-readers follow manifests or version columns to find the current files.
+readers follow manifests and indexes to find the current files.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 # CSV dialect of the import feeds: header line, fields quoted only when
 # needed, embedded quotes doubled, empty strings and NULLs as empty fields,
@@ -30,21 +30,28 @@ FEED_CSV_OPTIONS = {
 }
 
 
-def write_partitioned_csv(df: DataFrame, path: str, columns: Sequence[str], partition_col: str, order_by: Sequence[str] = ()) -> None:
+def write_partitioned_csv(
+    df: DataFrame, path: str, columns: Sequence[str], partition_col: str, order_by: Sequence[str] = (), count: Sequence[str] = ()
+) -> dict[str, int]:
     """Write ``columns`` as one header CSV file per value of ``partition_col``.
 
     Rows are hash-partitioned by that column first so each value is written
     by exactly one task into ``<path>/<partition_col>=<value>/``, sorted by ``order_by``.
+    Returns the rows written for each value in ``count``. They are counted by
+    the tasks that write them, whose counts Spark takes once even if it runs one twice.
     """
-    out = df.select(F.col(partition_col), *columns)
+    out = df.select(F.col(partition_col), *columns).repartition(F.col(partition_col))
+    written = Observation()
+    if count:
+        out = out.observe(written, *[F.count_if(F.col(partition_col) == value).alias(value) for value in count])
     (
-        out.repartition(F.col(partition_col))
-        .sortWithinPartitions(partition_col, *order_by)
+        out.sortWithinPartitions(partition_col, *order_by)
         .write.mode("errorifexists")
         .options(**FEED_CSV_OPTIONS)
         .partitionBy(partition_col)
         .csv(path)
     )
+    return written.get if count else {}
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -68,33 +75,54 @@ def write_json_arrays(df: DataFrame, path: str, group_by: str, order_by: Sequenc
     ordered.select(F.col("__group").alias(group_by), "value").write.mode("errorifexists").partitionBy(group_by).text(path)
 
 
+# Columns that a stored listing adds: what part of it a row is in, and which write it comes from.
+LISTING_PART, LISTING_VERSION = "listing_part", "listing_version"
+LISTING_INDEX = T.StructType([T.StructField(LISTING_PART, T.StringType()), T.StructField(LISTING_VERSION, T.StringType())])
+WHOLE = "all"
+
+
 def new_version() -> str:
-    """A sortable, unique version label for a snapshot write."""
+    """A sortable, unique label for a write."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_snapshot_version(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Store ``df`` as a new version of the snapshot at ``root``.
+def replace_listing(
+    df: DataFrame, root: str, part: Column | None = None, parts: DataFrame | None = None, columns: Sequence[str] = (), kind: str = "parquet"
+) -> None:
+    """Store ``df`` in the listing at ``root``, in place of what is there for the same values of ``part``.
 
-    Each write lands in ``<root>/version=<label>``; the stored snapshot is
-    replaced for readers by :func:`read_latest_snapshot` without deleting
-    the older version.
+    Other parts stay as they are; without ``part``, the whole listing is
+    replaced. ``parts`` (one column) names parts that are replaced even if no
+    row is left for them. Nothing is deleted: each write goes to a folder of its
+    own, and a small index, written last, says which one holds a part.
     """
-    version = version or new_version()
-    df.write.mode("errorifexists").parquet(f"{root}/version={version}")
-    return version
-
-
-def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version stored by :func:`write_snapshot_version`."""
-    stored = spark.read.parquet(root)
-    latest = stored.agg(F.max("version").alias("version"))
-    return stored.join(F.broadcast(latest), "version", "left_semi").drop("version")
+    version = new_version()
+    name = F.lit(WHOLE) if part is None else F.coalesce(part.cast("string"), F.lit("none"))
+    stored = f"{root}/{LISTING_VERSION}={version}"
+    rows = df.select(name.alias(LISTING_PART), *(columns or df.columns)).hint("rebalance", LISTING_PART)
+    rows.write.partitionBy(LISTING_PART).format(kind).save(stored)
+    spark = df.sparkSession
+    replaced = spark.range(1).select(F.lit(WHOLE)) if part is None else spark.read.schema(LISTING_INDEX[:1]).format(kind).load(stored)
+    if parts is not None:
+        replaced = replaced.union(parts.select(F.coalesce(F.col(parts.columns[0]).cast("string"), F.lit("none"))))
+    index = replaced.toDF(LISTING_PART).distinct().withColumn(LISTING_VERSION, F.lit(version))
+    index.coalesce(1).write.mode("append").parquet(f"{root}/_index")
+
+
+def read_listing(spark: SparkSession, root: str, schema: T.StructType, kind: str = "parquet") -> DataFrame:
+    """The rows stored last for each part of a listing."""
+    index = spark.read.schema(LISTING_INDEX).parquet(f"{root}/_index")
+    current = index.groupBy(LISTING_PART).agg(F.max(LISTING_VERSION).alias(LISTING_VERSION))
+    versions = [r[0] for r in current.select(LISTING_VERSION).distinct().collect()]  # one per part at most
+    rows = spark.read.schema(T.StructType([*schema.fields, *LISTING_INDEX.fields])).format(kind).load(root)
+    return rows.where(F.col(LISTING_VERSION).isin(versions)).join(current, LISTING_INDEX.names, "left_semi").select(*schema.names)
 
 
 def read_optional_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table, or an empty frame with ``schema`` when nothing is stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise

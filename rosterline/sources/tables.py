@@ -53,11 +53,14 @@ class TableSource:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with all its stored columns, declared or not."""
+        return self.spark.read.parquet(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             schema = schemas.TABLES[name]
-            raw = self.spark.read.parquet(self.path(name))
-            rows = conform(raw, schema)
+            rows = conform(self.as_stored(name), schema)
             if self.terms is not None and "term_code" in rows.columns:
                 rows = rows.where(F.col("term_code").isin(*self.terms))
             self._frames[name] = rows

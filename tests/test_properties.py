@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterline import jobs
+from rosterline.operators import merge
 from rosterline.operators.filters import counted_registrations
 from rosterline.plans import backfill, feeds, provisioning
 from rosterline.sources import sinks
@@ -47,7 +48,7 @@ def test_second_merge_inserts_nothing(spark, odd):
     keys = tracked.select(*backfill.SECTION_TRACKING_KEY).distinct().count()
     assert first.count() == keys
     assert backfill.merge_sections(spark, doubled, target).count() == 0
-    assert spark.read.parquet(target).count() == keys
+    assert merge.open_table(spark, target).read(spark).count() == keys
 
 
 def test_merge_fails_before_writing_when_target_is_missing(spark, small):
@@ -64,7 +65,8 @@ def test_merge_keeps_narrow_target_layout(spark, small):
     backfill.create_section_tracking_table(spark, target, with_sis_columns=False)
     inserted = backfill.merge_sections(spark, rows, target)
     assert inserted.columns == rows.columns
-    assert spark.read.parquet(target).columns == ["term", "crn", "course_id", "section_id"]
+    stored = merge.open_table(spark, target).read(spark)
+    assert stored.columns == ["term", "crn", "course_id", "section_id"] and stored.count() == inserted.count()
 
 
 def test_dry_run_writes_nothing(spark, small):
@@ -73,7 +75,7 @@ def test_dry_run_writes_nothing(spark, small):
     backfill.create_enrollment_tracking_table(spark, target)
     would = backfill.merge_enrollments(spark, rows, target)
     assert would.count() > 0
-    assert spark.read.parquet(target).count() == 0
+    assert merge.open_table(spark, target).read(spark).count() == 0
 
 
 def test_null_keys_merge_once(spark):
