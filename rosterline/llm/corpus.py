@@ -29,6 +29,14 @@ def utf8(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("doc_id", *columns, text.alias("text"))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 

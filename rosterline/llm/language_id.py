@@ -3,7 +3,8 @@
 A text is a TF-IDF vector of hashed character n-grams, scaled to length one.
 Each language has several centroids, clustered from a bounded sample of its
 labelled texts; the text goes to the language whose centroid has the greatest
-cosine. A text further from every centroid than ``MAX_DISTANCE`` is rejected.
+cosine. A text too far from every centroid is rejected; long texts must be nearer
+than short ones.
 
 Document frequencies are counted over all labelled texts. The clustering sample
 holds at most ``sample_per_language`` texts of each language, those with the
@@ -25,12 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterline.llm.corpus import unused_name
 from rosterline.llm.features import char_gram_counts, letters_only
 
 BUCKETS = 1 << 14
 GRAM_SIZES = (1, 2, 3)
 UNKNOWN = "und"
-MAX_DISTANCE = 0.97  # 1 - cosine; a few plain words stay well below it, other scripts and letter salad don't
+# Greatest distance (1 - cosine) of an accepted text. From LONG characters on, texts in a learned language keep
+# a cosine of 0.2 and more, while other languages and letter salad stay below 0.1. A few words may be far from any centroid.
+MAX_DISTANCE, MAX_DISTANCE_OF_LONG = 0.97, 0.87
+LONG = 300
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,8 @@ class LanguageModel:
             cosines = np.stack([self.cosines(texts[i]) for i in where])
             best = cosines.argmax(axis=1)
             scores[where] = np.clip(cosines.max(axis=1), 0, 1)
-            rejected[where] = 1 - scores[where] > MAX_DISTANCE
+            long = np.array([len(texts[i]) >= LONG for i in where])
+            rejected[where] = 1 - scores[where] > np.where(long, MAX_DISTANCE_OF_LONG, MAX_DISTANCE)
             for i, centroid in zip(where, best):
                 names[i] = self.languages[self.owner[centroid]]
         return names, scores, rejected
@@ -143,4 +149,5 @@ def identify(docs: DataFrame, model: LanguageModel, column: str = "language") ->
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the texts that are in none of the learned languages."""
-    return identify(docs, model, "language_found_").where(~F.col("language_found_.rejected")).drop("language_found_")
+    found = unused_name(docs, "language")
+    return identify(docs, model, found).where(~F.col(f"{found}.rejected")).drop(found)

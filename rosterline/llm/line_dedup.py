@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.llm.corpus import map_batches, stored, utf8
+from rosterline.llm.corpus import map_batches, stored, unused_name, utf8
 
 RUNS = "k1 bigint, k2 bigint, documents bigint, first_doc bigint, first_line int"
 
@@ -166,10 +166,11 @@ def apply_bitmaps(text: pa.Array, keep: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, names=["text", "n_lines", "n_dropped"])
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
-    """``docs`` with the struct column ``lines_left``: the text left, its lines before, and those dropped."""
-    bitmaps = keep_bitmaps(docs, min_documents, keep_first).withColumnRenamed("keep", "keep_bitmap_")
+def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, column: str = "lines_left") -> DataFrame:
+    """``docs`` with a struct ``column``: the ``text`` left, its lines before (``n_lines``), and those dropped (``n_dropped``)."""
+    keep = unused_name(docs, "keep")
+    bitmaps = keep_bitmaps(docs, min_documents, keep_first).withColumnRenamed("keep", keep)
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     joined = docs.join(bitmaps, "doc_id", "left")
     apply = F.arrow_udf(apply_bitmaps, "struct<text: string, n_lines: bigint, n_dropped: bigint>")
-    return joined.withColumn("lines_left", apply(text, "keep_bitmap_")).drop("keep_bitmap_")
+    return joined.withColumn(column, apply(text, keep)).drop(keep)

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterline.llm.corpus import stored
+from rosterline.llm.corpus import stored, unused_name
 
 SLICE_BITS = 12
 
@@ -49,16 +49,21 @@ def share_out(siblings: DataFrame, parent: list[str], name: str) -> DataFrame:
     return full.withColumn("budget", F.when(F.col("full"), F.col("capacity")).otherwise(left * share))
 
 
+def weight_of(name: str, weights: dict[str, dict[str, float]]) -> Column:
+    """Weight of a node by its value at the level ``name``; 1 where none is given."""
+    weight = F.lit(1.0)
+    for value, given in weights.get(name, {}).items():
+        weight = F.when(F.col(name) == value, float(given)).otherwise(weight)
+    return weight
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], target: float) -> DataFrame:
     """``budget`` tokens for every leaf; ``leaves`` has the level columns, ``tokens`` and ``capacity``."""
     budgets = None
     for depth, name in enumerate(levels):
         parent = levels[:depth]
         nodes = leaves.groupBy(*parent, name).agg(F.sum("capacity").alias("capacity"))
-        weight = F.lit(1.0)
-        for value, given in weights.get(name, {}).items():
-            weight = F.when(F.col(name) == value, float(given)).otherwise(weight)
-        nodes = nodes.withColumn("weight", weight)
+        nodes = nodes.withColumn("weight", weight_of(name, weights))
         known = nodes.join(budgets, parent) if parent else nodes.withColumn("budget", F.lit(float(target)))
         budgets = share_out(known, parent, name).select(*parent, name, "budget")
     return budgets
@@ -72,7 +77,9 @@ def place(seed: int, epoch: Column) -> Column:
 def leaf_cuts(counted: DataFrame, levels: list[str], weights: dict, target_share: float, max_epochs: int, seed: int) -> DataFrame:
     """Per leaf: ``epochs`` taken whole, and the last place and id taken of the next one."""
     leaves = counted.groupBy(*levels).agg(F.sum("tokens").cast("double").alias("tokens"))
-    leaves = stored(leaves.withColumn("capacity", F.col("tokens") * max_epochs).where("tokens > 0"), "mixing")
+    wanted = F.least(F.lit(1.0), *[weight_of(name, weights) for name in levels]) > 0
+    capacity = F.when(wanted, F.col("tokens") * max_epochs).otherwise(0.0)  # else parents get a budget that no child may spend
+    leaves = stored(leaves.withColumn("capacity", capacity).where("tokens > 0"), "mixing")
     target = (leaves.agg(F.sum("tokens")).first()[0] or 0.0) * target_share
     budgets = leaves.join(leaf_budgets(leaves, levels, weights, target), levels)
     epochs = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
@@ -105,17 +112,18 @@ def mix(
     others weigh 1. The budget is ``target_share`` of all tokens, and no leaf
     is taken more than ``max_epochs`` times.
     """
-    names = [f"level_{i}_{name}" for i, name in enumerate(levels)]
+    names = [unused_name(docs, f"level_{i}_{name}") for i, name in enumerate(levels)]
     keys = [F.coalesce(F.expr(value).cast("string"), F.lit("")).alias(n) for n, value in zip(names, levels.values())]
     by_name = {n: (weights or {}).get(name, {}) for n, name in zip(names, levels)}
     counted = stored(docs.select("doc_id", *keys, token_count(F.col("text")).alias("tokens")), "mixing")
     cuts = leaf_cuts(counted, names, by_name, target_share, max_epochs, seed)
 
-    cuts = cuts.select(*names, F.struct("epochs", "last").alias("level_cut"))
-    epochs = F.col("level_cut.epochs")
+    cut, times = unused_name(docs, "cut"), unused_name(docs, "times")
+    cuts = cuts.select(*names, F.struct("epochs", "last").alias(cut))
+    epochs = F.col(f"{cut}.epochs")
     here = F.struct(place(seed, epochs).alias("at"), "doc_id")
-    copies = epochs + F.when(here <= F.col("level_cut.last"), 1).otherwise(0)
-    rows = docs.select("*", *keys).join(cuts, names).withColumn("level_copies", copies.cast("int"))
-    taken = rows.where(F.col("text").rlike(r"[^ \t-\r]") & (F.col("level_copies") > 0))
-    each = F.explode(F.sequence(F.lit(0), F.col("level_copies") - 1))
+    copies = epochs + F.when(here <= F.col(f"{cut}.last"), 1).otherwise(0)
+    rows = docs.select("*", *keys).join(cuts, names).withColumn(times, copies.cast("int"))
+    taken = rows.where(F.col("text").rlike(r"[^ \t-\r]") & (F.col(times) > 0))
+    each = F.explode(F.sequence(F.lit(0), F.col(times) - 1))
     return taken.select(*[c for c in docs.columns if c != "epoch"], each.alias("epoch"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterline.llm.corpus import map_batches, stored, utf8
+from rosterline.llm.corpus import map_batches, stored, unused_name, utf8
 
 LENGTH, GRAM = 100, 32
 BEFORE = LENGTH - GRAM  # how far before its anchor a string may start
@@ -247,7 +247,8 @@ def cut_out(text: bytes, spans: list[dict]) -> tuple[bytes, int, int]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the struct column ``repeats_cut``: the bytes left, bytes before, bytes removed, and runs removed."""
-    found = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans_"))
+    spans = unused_name(docs, "spans")
+    found = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(spans))
 
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
         texts = text.to_pylist()
@@ -257,4 +258,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     apply = F.arrow_udf(cut, "struct<kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return docs.join(found, "doc_id", "left").withColumn("repeats_cut", apply(text, "spans_")).drop("spans_")
+    return docs.join(found, "doc_id", "left").withColumn("repeats_cut", apply(text, spans)).drop(spans)

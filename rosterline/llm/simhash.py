@@ -7,8 +7,9 @@ blocks alone, linked fingerprints share a node for some pair of blocks. These
 nodes are dealt out over the cluster. Below each, fingerprints are sorted by
 Gray rank, which puts similar patterns side by side, and cut into groups whose
 common bits are factored into upper nodes. A search adds up the differences on
-its way down and leaves out a whole group once they exceed the limit. Each node
-returns links that span its members, not all pairs.
+its way down and leaves out a whole group once they exceed the limit. One index
+holds all nodes of a task's batch. Each node returns links that span its members,
+not all pairs.
 
 Cases: null, empty or wordless text has fingerprint zero, linked like any
 other. Equal fingerprints are one entry of the index. Rows without a
@@ -31,8 +32,7 @@ from rosterline.llm.corpus import map_batches, stored, utf8
 
 SEED = 42
 FANOUT = 16
-SMALL_NODE = 48
-QUERIES_AT_ONCE = 512
+QUERIES_AT_ONCE = 4096
 SHINGLES_AT_ONCE = 1 << 18
 
 
@@ -81,37 +81,44 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
     return rank
 
 
-def index_levels(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(mask, pattern) of each level from the top; a mask has the bits common to a group but not to its parent."""
+def index_levels(codes: np.ndarray, node: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """(mask, pattern, first, last) of each level from the top, for codes sorted by topmost node and Gray rank.
+
+    A mask has the bits common to a group but not to its parent; ``first`` and
+    ``last`` are the numbers of the topmost nodes that the group reaches over.
+    """
     ones = ~np.uint64(0)
-    levels, all_and, all_or = [(np.full(len(codes), ones), codes)], codes, codes
+    levels, all_and, all_or, first, last = [(np.full(len(codes), ones), codes, node, node)], codes, codes, node, node
     while len(all_and) > 1:
         starts = np.arange(0, len(all_and), FANOUT)
         all_and = np.bitwise_and.reduceat(all_and, starts)
         all_or = np.bitwise_or.reduceat(all_or, starts)
-        levels.append((~(all_and ^ all_or), all_and))
+        first, last = first[starts], np.maximum.reduceat(last, starts)
+        levels.append((~(all_and ^ all_or), all_and, first, last))
     levels.reverse()
     factored = [levels[0]]
-    for (above, _), (mask, pattern) in zip(levels, levels[1:]):
-        factored.append((mask & ~above[np.arange(len(mask)) // FANOUT], pattern))
+    for (above, *_), (mask, *rest) in zip(levels, levels[1:]):
+        factored.append((mask & ~above[np.arange(len(mask)) // FANOUT], *rest))
     return factored
 
 
-def search(levels: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, entry) numbers of all pairs at most ``limit`` bits apart."""
+def search(levels: list[tuple[np.ndarray, ...]], queries: np.ndarray, at: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, entry) numbers of all pairs at most ``limit`` bits apart within one topmost node; ``at`` has those of the queries."""
     query = np.arange(len(queries))
-    node = np.zeros(len(queries), np.int64)
+    group = np.zeros(len(queries), np.int64)
     apart = np.zeros(len(queries), np.int64)
-    for depth, (mask, pattern) in enumerate(levels):
+    for depth, (mask, pattern, first, last) in enumerate(levels):
         if depth:
-            children = node[:, None] * FANOUT + np.arange(FANOUT)
+            children = group[:, None] * FANOUT + np.arange(FANOUT)
             there = children < len(mask)
             query, apart = np.repeat(query, FANOUT)[there.ravel()], np.repeat(apart, FANOUT)[there.ravel()]
-            node = children[there]
-        apart = apart + np.bitwise_count((queries[query] ^ pattern[node]) & mask[node])
+            group = children[there]
+            inside = (first[group] <= at[query]) & (at[query] <= last[group])
+            query, group, apart = query[inside], group[inside], apart[inside]
+        apart = apart + np.bitwise_count((queries[query] ^ pattern[group]) & mask[group])
         near = apart <= limit
-        query, node, apart = query[near], node[near], apart[near]
-    return query, node
+        query, group, apart = query[near], group[near], apart[near]
+    return query, group
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -127,30 +134,16 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             roots = roots[roots]
 
 
-def link_large_node(codes: np.ndarray, limit: int) -> np.ndarray:
-    """Root number per member of one topmost node, given in Gray order."""
-    levels, roots = index_levels(codes), np.arange(len(codes))
+def link_nodes(node: np.ndarray, codes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning links inside each topmost node; rows are sorted by node and Gray rank."""
+    same = node[1:] == node[:-1]
+    shared = np.r_[same, False] | np.r_[False, same]  # what is alone in its node has no link there
+    node, codes = node[shared], codes[shared]
+    levels, roots = index_levels(codes, node), np.arange(len(codes))
     for at in range(0, len(codes), QUERIES_AT_ONCE):
-        query, entry = search(levels, codes[at : at + QUERIES_AT_ONCE], limit)
+        asked = slice(at, at + QUERIES_AT_ONCE)
+        query, entry = search(levels, codes[asked], node[asked], limit)
         roots = unite(roots, query + at, entry)
-    return roots
-
-
-def link_nodes(node: np.ndarray, codes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spanning links inside each run of equal ``node`` numbers."""
-    starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
-    sizes = np.diff(np.r_[starts, len(node)])
-    roots = np.arange(len(codes))
-    small = np.repeat(sizes <= SMALL_NODE, sizes)
-    for step in range(1, min(int(sizes.max()), SMALL_NODE)):
-        first = np.flatnonzero(small[:-step] & (node[:-step] == node[step:]))
-        if not len(first):
-            break
-        near = first[np.bitwise_count(codes[first] ^ codes[first + step]) <= limit]
-        roots = unite(roots, near, near + step)
-    for i in np.flatnonzero(sizes > SMALL_NODE):
-        span = slice(starts[i], starts[i] + sizes[i])
-        roots[span] = link_large_node(codes[span], limit) + starts[i]
     linked = np.flatnonzero(roots != np.arange(len(roots)))
     return codes[linked], codes[roots[linked]]
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, node string, code string, words string, keep string, epochs string, last string, language string"
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, node string, code string, words string, keep string, epochs string, last string, language string, lines_left string, level_0_lang string, cut string, times string, spans string"
 
 
 def made_up_texts() -> dict[int, str | None]:
@@ -35,7 +35,7 @@ def texts():
 
 @pytest.fixture(scope="session")
 def docs(spark, texts):
-    rows = [(i, t, "en", "s", len(t or ""), "n", "c", "w", "k", "e", "l", "g") for i, t in texts.items()]
+    rows = [(i, t, "en", "s", len(t or ""), "n", "c", "w", "k", "e", "l", "g", "f", "0", "c", "t", "p") for i, t in texts.items()]
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 

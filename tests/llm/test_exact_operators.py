@@ -52,9 +52,11 @@ def test_gray_index_finds_every_pair():
     base = rng.integers(0, 1 << 63, 40, np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (600, 2), np.uint64)
     codes = np.unique(np.r_[base, base[rng.integers(0, 40, 600)] ^ flips[:, 0] ^ flips[:, 1]])
-    codes = codes[np.argsort(simhash.gray_rank(codes))]
-    query, entry = simhash.search(simhash.index_levels(codes), codes, 3)
-    near = np.bitwise_count(codes[:, None] ^ codes[None]) <= 3
+    node = rng.integers(0, 5, len(codes)) ** 2
+    order = np.lexsort((simhash.gray_rank(codes), node))
+    codes, node = codes[order], node[order]
+    query, entry = simhash.search(simhash.index_levels(codes, node), codes, node, 3)
+    near = (np.bitwise_count(codes[:, None] ^ codes[None]) <= 3) & (node[:, None] == node)
     assert sorted(zip(query.tolist(), entry.tolist())) == sorted(map(tuple, np.argwhere(near).tolist()))
 
 

@@ -24,6 +24,18 @@ def test_unreadable_and_foreign_texts_are_rejected(spark, no_docs):
     assert language_id.fit(no_docs).predict(["some words"])[0] == ["und"]
 
 
+def test_long_texts_in_other_languages_are_rejected(spark):
+    folder = table_folder("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model, rng = jobs.language_model(docs), np.random.default_rng(3)
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem. " * 4
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto. " * 4
+    salad = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(100))
+    assert model.predict([polish, finnish, salad])[2].all()
+    long = docs.where("length(text) >= 300")
+    assert language_id.drop_unidentified(long, model).count() >= 0.999 * long.count() > 0
+
+
 def test_quality_of_held_out_documents(spark):
     folder = table_folder("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -90,6 +102,14 @@ def test_shortages_go_to_siblings_first(spark, no_docs):
     assert mixing.mix(no_docs, levels).count() == 0
 
 
+def test_budget_of_unwanted_children_goes_to_siblings(spark):
+    rows = [(i, "w " * 10, lang, source) for i, (lang, source) in enumerate([("en", "a")] * 100 + [("en", "b")] * 20 + [("de", "a")] * 120 + [("de", "c")] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    levels, weights = {"lang": "lang", "source": "source"}, {"source": {"a": 0.0}, "lang": {"de": 5.0}}
+    taken = mixing.mix(docs, levels, weights, target_share=250 / 2500, max_epochs=1)
+    assert {(r[0], r[1]): r[2] for r in taken.groupBy("lang", "source").count().collect()} == {("de", "c"): 10, ("en", "b"): 15}
+
+
 def test_budget_beyond_one_level_and_odd_rows(docs):
     taken = mixing.mix(docs, {"lang": "lang"}, target_share=9.0, max_epochs=2)
     filled = docs.where(F.col("text").rlike(r"\S")).count()
