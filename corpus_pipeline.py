@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.llm import decontamination, jobs, language_id, line_dedup, mixing, simhash
-from rosterline.llm.corpus import stored, table
+from rosterline.llm.corpus import stored, table, unused_name
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,8 +21,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lines that ten or more documents share stay only where they occur first, so that one copy of each text is left."""
-    left = line_dedup.drop_shared_lines(docs, min_documents=10, keep_first=True)
-    text = F.when(F.col("text").isNotNull(), F.col("lines_left.text"))
+    lines = unused_name(docs, "lines")
+    left = line_dedup.drop_shared_lines(docs, min_documents=10, keep_first=True, column=lines)
+    text = F.when(F.col("text").isNotNull(), F.col(f"{lines}.text"))
     changed = left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
     return changed.select(*docs.columns)
 
