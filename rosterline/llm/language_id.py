@@ -49,6 +49,17 @@ class LanguageModel:
         filled, weights = vector(text, self.idf)
         return self.centroids[:, filled] @ weights
 
+    def is_foreign(self, text: str, cosine: float) -> bool:
+        """Whether a text is too far from every centroid, also when each of its words counts once.
+
+        The second look keeps texts that repeat a few words of a learned language over and over.
+        """
+        too_far = lambda t, c: 1 - c > (MAX_DISTANCE_OF_LONG if len(t) >= LONG else MAX_DISTANCE)
+        if not too_far(text, cosine):
+            return False
+        once = " ".join(dict.fromkeys(text.split()))
+        return too_far(once, self.cosines(once).max())
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine to its nearest centroid, and whether the text is rejected."""
         readable = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
@@ -60,8 +71,7 @@ class LanguageModel:
             cosines = np.stack([self.cosines(texts[i]) for i in where])
             best = cosines.argmax(axis=1)
             scores[where] = np.clip(cosines.max(axis=1), 0, 1)
-            long = np.array([len(texts[i]) >= LONG for i in where])
-            rejected[where] = 1 - scores[where] > np.where(long, MAX_DISTANCE_OF_LONG, MAX_DISTANCE)
+            rejected[where] = [self.is_foreign(texts[i], score) for i, score in zip(where, scores[where])]
             for i, centroid in zip(where, best):
                 names[i] = self.languages[self.owner[centroid]]
         return names, scores, rejected

@@ -28,10 +28,12 @@ def test_long_texts_in_other_languages_are_rejected(spark):
     folder = table_folder("sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model, rng = jobs.language_model(docs), np.random.default_rng(3)
-    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem. " * 4
-    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto. " * 4
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem i powinni postępować wobec innych w duchu braterstwa. Każdy człowiek posiada wszystkie prawa i wolności zawarte w niniejszej deklaracji bez względu na różnice rasy, koloru, płci, języka, wyznania i poglądów politycznych."
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä. Jokainen on oikeutettu kaikkiin tässä julistuksessa esitettyihin oikeuksiin ja vapauksiin ilman minkäänlaista rotuun, väriin, sukupuoleen tai kieleen perustuvaa erotusta."
     salad = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(100))
     assert model.predict([polish, finnish, salad])[2].all()
+    stutter = " ".join(word for word in docs.where("lang = 'en' AND length(text) > 2000").first()["text"].split() for _ in range(12))
+    assert not model.predict([stutter])[2].any()
     long = docs.where("length(text) >= 300")
     assert language_id.drop_unidentified(long, model).count() >= 0.999 * long.count() > 0
 
