@@ -131,26 +131,8 @@ def sections_feed(course_extract: DataFrame, lms_courses: DataFrame) -> DataFram
     return one_row_per_key(created, ["term_id", "section_id"])
 
 
-def enrollments_feed(enrollment_extract: DataFrame) -> DataFrame:
-    """Full-term enrollment feed: one row per exact (section, user, role).
-
-    'active' wins over 'deleted' within a group. The grouping keeps NULL
-    equal to NULL and is pre-aggregated map-side, so a hot section costs one
-    row per task before the shuffle.
-    """
-    return (
-        enrollment_extract.groupBy("section_id", "user_id", "role")
-        .agg(F.max((F.col("status") == "active").cast("int")).alias("__active"))
-        .select(
-            F.substring("section_id", 1, 6).alias("term"),
-            "section_id", "user_id", "role",
-            F.when(F.col("__active") == 1, F.lit("active")).otherwise(F.lit("deleted")).alias("status"),
-        )
-    )
-
-
 def enrollments_feed_from_pairs(pairs: DataFrame) -> DataFrame:
-    """The enrollment feed from pre-grouped (section, user, role, active) keys."""
+    """Full-term enrollment feed: one row per exact (section, user, role), 'active' if any extract row of it is."""
     return pairs.select(
         F.substring("section_id", 1, 6).alias("term"),
         "section_id", "user_id", "role",
