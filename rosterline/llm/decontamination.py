@@ -4,9 +4,10 @@ Of the hashes of all ``GRAM`` consecutive words, each window of
 ``span - GRAM + 1`` neighbouring hashes keeps its least one. Two texts that
 share ``span`` words share such a window, so they share a kept hash: joining
 the kept hashes of documents and benchmark items misses no shared span. Hits
-are then extended: every span of ``span`` words around a hit is compared, word
+are then extended: every span whose kept hash is also an item's is compared, word
 for word, with those of the items. Items shorter than ``span`` are one span
-each and are looked up by the hash of all their words.
+each and are looked up by the hash of all their words. The work on a text grows
+in proportion to its length, however much of it matches.
 
 Only DataFrame functions run here. Cases: null text has no words; items without
 words match nothing; rows that repeat an ``item_id`` are further texts of that
@@ -34,11 +35,6 @@ def gram_at(hashed: Column, i: Column, length: int) -> Column:
     return F.xxhash64(*[F.get(hashed, i + j) for j in range(length)])
 
 
-def grams_of(length: int):
-    """The hash of ``length`` words from a position on."""
-    return lambda i: gram_at(F.col("hashed"), i, length)
-
-
 def over(last: Column, value) -> Column:
     """``value(i)`` for i from 0 to ``last``; nothing if ``last`` is negative."""
     return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")), value)
@@ -50,11 +46,11 @@ def with_grams(df: DataFrame) -> DataFrame:
     return hashed.withColumn("grams", over(F.col("n") - GRAM, lambda i: gram_at(F.col("hashed"), i, GRAM)))
 
 
-def kept_grams(span: int) -> Column:
-    """The least hash of every window of neighbouring ``grams``."""
+def window_grams(span: int) -> Column:
+    """The least hash of every window of neighbouring ``grams``, one for each span of words."""
     window = span - GRAM + 1
     least = lambda i: F.least(*[F.get("grams", i + j) for j in range(window)])
-    return F.array_distinct(over(F.size("grams") - window, least))
+    return over(F.size("grams") - window, least)
 
 
 def item_spans(benchmark: DataFrame, span: int) -> DataFrame:
@@ -71,25 +67,33 @@ def item_keys(benchmark: DataFrame, span: int, short: list[int]) -> DataFrame:
     whole = F.lit(None)
     for length in short:
         whole = F.when(F.col("n") == length, gram_at(F.col("hashed"), F.lit(0), length)).otherwise(whole)
-    keys = F.when(F.col("n") >= span, kept_grams(span)).otherwise(F.array(whole.cast("bigint")))
+    keys = F.when(F.col("n") >= span, F.array_distinct(window_grams(span))).otherwise(F.array(whole.cast("bigint")))
     return items.select(F.explode(keys).alias("key")).where(F.col("key").isNotNull()).distinct()
 
 
-def spans_near_hits(span: int, short: list[int]) -> Column:
-    """(start, length, text) of the spans around each place where one of ``keys`` occurs."""
-    n = F.col("n")
-    known = lambda length: lambda i: F.array_contains("keys", grams_of(length)(i))
-    text = lambda length: lambda s: F.struct(
-        s.alias("start"), F.lit(length).alias("length"), F.array_join(F.slice("words", s + 1, length), " ").alias("span_text")
+def with_probes(df: DataFrame, span: int, short: list[int]) -> DataFrame:
+    """Adds ``probes``: each ``key`` to look up, with the spans it stands for.
+
+    They are ``times`` spans of ``length`` words, the first one from word ``start`` on.
+    """
+    probe = lambda key, start, times, length: F.struct(
+        key.alias("key"), start.alias("start"), times.alias("times"), F.lit(length).alias("length")
     )
-    hits = F.filter(over(F.size("grams") - 1, lambda i: i), lambda i: F.array_contains("keys", F.get("grams", i)))
-    around = F.transform(hits, lambda p: F.sequence(F.greatest(p + GRAM - span, F.lit(0)), F.least(p, n - span)))
-    starts = F.when(n >= span, F.array_distinct(F.flatten(around))).otherwise(F.array().cast("array<int>"))
-    found = [F.transform(starts, text(span))]
-    for m in short:
-        places = F.filter(over(n - m, lambda i: i), known(m))
-        found.append(F.transform(places, text(m)))
-    return F.concat(*found)
+    kept = with_grams(df).withColumn("least", window_grams(span))
+    changes = lambda i: (i == 0) | (F.get("least", i) != F.get("least", i - 1))
+    kept = kept.withColumn("turns", F.filter(over(F.size("least") - 1, lambda i: i), changes))
+    next_turn = lambda k: F.coalesce(F.get("turns", k + 1), F.size("least"))
+    probes = [F.transform("turns", lambda i, k: probe(F.get("least", i), i, next_turn(k) - i, span))]
+    whole = lambda m: lambda i: probe(gram_at(F.col("hashed"), i, m), i, F.lit(1), m)
+    probes += [over(F.col("n") - m, whole(m)) for m in short]
+    return kept.withColumn("probes", F.concat(*probes))
+
+
+def spans_at(places: str) -> Column:
+    """(start, length, text) of the spans of ``words`` that ``places`` stand for."""
+    text = lambda start, length: F.array_join(F.slice("words", start + 1, length), " ")
+    span = lambda p: lambda s: F.struct(s.alias("start"), p["length"].alias("length"), text(s, p["length"]).alias("span_text"))
+    return F.flatten(F.transform(places, lambda p: F.transform(F.sequence(p["start"], p["start"] + p["times"] - 1), span(p))))
 
 
 def covered(spans: Column) -> Column:
@@ -111,13 +115,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, span: int = 1
     keys = stored(item_keys(benchmark, span, short), "decontamination")
     texts = docs.select("doc_id", words(F.col("text")).alias("words"))
 
-    every_short = [over(F.col("n") - m, grams_of(m)) for m in short]
-    probes = F.array_distinct(F.concat(kept_grams(span), *every_short))
-    probed = stored(with_grams(texts).select("doc_id", F.col("n").alias("n_words"), probes.alias("probes")), "decontamination")
-    hits = probed.select("doc_id", F.explode("probes").alias("key")).join(keys, "key")
-    hits = stored(hits.groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "decontamination")
+    probed = with_probes(texts, span, short).select("doc_id", F.col("n").alias("n_words"), "probes")
+    probed = stored(probed, "decontamination")
+    hits = probed.select("doc_id", F.explode("probes").alias("p")).select("doc_id", "p.*").join(keys, "key")
+    hits = hits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "times", "length")).alias("places"))
+    hits = stored(hits, "decontamination")
 
-    near = with_grams(texts.join(hits, "doc_id")).select("doc_id", F.explode(spans_near_hits(span, short)).alias("s"))
+    near = texts.join(hits, "doc_id").select("doc_id", F.explode(spans_at("places")).alias("s"))
     matched = near.select("doc_id", "s.*").join(spans, ["length", "span_text"])
     found = matched.groupBy("doc_id").agg(
         covered(F.collect_set(F.struct("start", "length"))).alias("n_hit"), F.collect_set("item_id").alias("item_ids")

@@ -165,3 +165,16 @@ def test_empty_and_repeated_rows(spark, docs, no_docs):
     assert cut(twice) == cut(docs)
     unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") != 1, F.col("doc_id")))
     assert simhash.keep_one_per_group(unnamed).where("doc_id is null").count() == 1
+
+
+def test_long_texts_made_of_benchmark_passages(spark):
+    words = [f"w{i * 7919 % 100003}" for i in range(60_000)]  # invented words
+    whole, half = " ".join(words), " ".join(words[:30_000]) + " other" * 5000
+    texts = spark.createDataFrame([(1, whole), (2, half), (3, "w1 " * 50_000)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words[i : i + 1009])) for i in range(0, 60_000, 1000)], "item_id bigint, text string")
+    found = decontamination.find_benchmark_passages(texts, benchmark).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], len(r["item_ids"])) for r in found} == {
+        1: (60_000, 60_000, 60),
+        2: (35_000, 30_000, 30),
+        3: (50_000, 0, 0),
+    }
