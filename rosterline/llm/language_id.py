@@ -118,14 +118,27 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres[sizes >= 0.25 * sizes.mean()]
 
 
+def least_hashed(known: DataFrame, per_language: int) -> DataFrame:
+    """``lang`` and ``doc_id`` of the ``per_language`` texts of each language with the least hash of their id.
+
+    Only ids below a hash that some four times as many texts of the language stay
+    under are ranked, so that the ranking does not grow with the corpus.
+    """
+    share = F.least(F.lit(1.0), F.lit(4.0 * per_language + 100) / F.count("*"))
+    limits = known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("limit"))
+    hashed = known.select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"))
+    low = hashed.join(limits, "lang").where(F.col("hash") <= F.col("limit"))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    return low.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("lang", "doc_id")
+
+
 def fit(labelled: DataFrame, clusters: int = 4, sample_per_language: int = 600) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang``."""
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     frequencies = document_frequencies(known)
     idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 0.05
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample_per_language)
+    chosen = least_hashed(known, sample_per_language)
     sample = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:

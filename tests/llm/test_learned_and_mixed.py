@@ -123,3 +123,13 @@ def test_budget_beyond_one_level_and_odd_rows(docs):
 def test_extra_columns_stay_when_texts_are_rejected(docs):
     kept = language_id.drop_unidentified(docs, language_id.fit(docs))
     assert kept.columns == docs.columns and 0 < kept.where("language = 'g'").count() < docs.count()
+
+
+def test_language_sample_holds_the_least_hashes(spark):
+    lang = F.when(F.col("id") % 100 == 0, "rare").otherwise("common")
+    known = spark.range(20_000).select(F.col("id").alias("doc_id"), lang.alias("lang"))
+    hashes = {"rare": [], "common": []}
+    for r in known.withColumn("hash", F.xxhash64("doc_id")).collect():
+        hashes[r["lang"]].append((r["hash"], r["doc_id"]))
+    want = {(name, doc_id) for name, rows in hashes.items() for _, doc_id in sorted(rows)[:300]}
+    assert {tuple(r) for r in language_id.least_hashed(known, 300).collect()} == want and len(want) == 500
