@@ -8,8 +8,8 @@ of the count. The outcome is one compressed bitmap per document that loses
 lines, not text.
 
 Cases: null or empty text is one empty line. Lines whose key is empty are never
-shared. Rows that repeat a ``doc_id`` count once and are treated alike; rows
-without a ``doc_id`` keep all their lines. Extra columns pass through.
+shared. Rows that repeat a ``doc_id`` count once, and each of their texts loses
+its own shared lines; rows without a ``doc_id`` keep all their lines. Extra columns pass through.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def document_lines(docs: DataFrame) -> DataFrame:
     """One row per document and distinct non-empty line key, with the positions it has there."""
 
     def step(batch: pa.RecordBatch) -> dict:
-        ids, keys, places, counts = [], [], [], []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+        ids, hashes, keys, places, counts = [], [], [], [], []
+        for doc_id, text_hash, text in zip(*[batch[c].to_pylist() for c in ("doc_id", "text_hash", "text")]):
             at: dict[bytes, list[int]] = {}
             lines = line_keys(text)
             for i, key in enumerate(lines):
@@ -47,18 +47,20 @@ def document_lines(docs: DataFrame) -> DataFrame:
             keys += [xxhash.xxh3_128_digest(key) for key in at]
             places += at.values()
             ids += [doc_id] * len(at)
+            hashes += [text_hash] * len(at)
             counts += [len(lines)] * len(at)
         halves = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2)
         return {
             "k1": halves[:, 0],
             "k2": halves[:, 1],
             "doc_id": pa.array(ids, pa.int64()),
+            "text_hash": pa.array(hashes, pa.int64()),
             "n_lines": pa.array(counts, pa.int32()),
             "lines": pa.array(places, pa.list_(pa.int32())),
         }
 
-    known = utf8(docs.where(F.col("doc_id").isNotNull()))
-    return map_batches(known, "k1 bigint, k2 bigint, doc_id bigint, n_lines int, lines array<int>", step)
+    known = utf8(docs.where(F.col("doc_id").isNotNull())).withColumn("text_hash", F.xxhash64("text"))
+    return map_batches(known, "k1 bigint, k2 bigint, doc_id bigint, text_hash bigint, n_lines int, lines array<int>", step)
 
 
 def count_runs(min_documents: int):
@@ -135,7 +137,7 @@ def kept_lines(bitmap: bytes | None, lines: list[bytes]) -> list[bytes]:
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
-    """``doc_id`` and ``keep``, a compressed bitmap over its lines, of each document that loses lines.
+    """``doc_id``, ``text_hash`` and ``keep``, a compressed bitmap over its lines, of each text that loses lines.
 
     ``keep_first`` spares the first occurrence of each shared line.
     """
@@ -144,13 +146,13 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
     if keep_first:
         spared = F.when(F.col("doc_id") == F.col("first_doc"), F.col("first_line")).otherwise(-1)
         hits = hits.withColumn("lines", F.array_remove("lines", spared))
-    per_document = hits.groupBy("doc_id").agg(F.max("n_lines").alias("n"), F.flatten(F.collect_list("lines")).alias("dropped"))
+    per_text = hits.groupBy("doc_id", "text_hash").agg(F.max("n_lines").alias("n"), F.flatten(F.collect_list("lines")).alias("dropped"))
 
     def step(batch: pa.RecordBatch) -> dict:
         packed = [pack_bitmap(n, d) for n, d in zip(batch["n"].to_pylist(), batch["dropped"].to_pylist())]
-        return {"doc_id": batch["doc_id"], "keep": pa.array(packed, pa.binary())}
+        return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "keep": pa.array(packed, pa.binary())}
 
-    return map_batches(per_document, "doc_id bigint, keep binary", step)
+    return map_batches(per_text, "doc_id bigint, text_hash bigint, keep binary", step)
 
 
 def apply_bitmaps(text: pa.Array, keep: pa.Array) -> pa.Array:
@@ -168,9 +170,9 @@ def apply_bitmaps(text: pa.Array, keep: pa.Array) -> pa.Array:
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, column: str = "lines_left") -> DataFrame:
     """``docs`` with a struct ``column``: the ``text`` left, its lines before (``n_lines``), and those dropped (``n_dropped``)."""
-    keep = unused_name(docs, "keep")
-    bitmaps = keep_bitmaps(docs, min_documents, keep_first).withColumnRenamed("keep", keep)
+    keep, text_hash = unused_name(docs, "keep"), unused_name(docs, "text_hash")
+    bitmaps = keep_bitmaps(docs, min_documents, keep_first).withColumnsRenamed({"keep": keep, "text_hash": text_hash})
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    joined = docs.join(bitmaps, "doc_id", "left")
+    joined = docs.withColumn(text_hash, F.xxhash64(text)).join(bitmaps, ["doc_id", text_hash], "left")
     apply = F.arrow_udf(apply_bitmaps, "struct<text: string, n_lines: bigint, n_dropped: bigint>")
-    return joined.withColumn(column, apply(text, keep)).drop(keep)
+    return joined.withColumn(column, apply(text, keep)).drop(keep, text_hash)

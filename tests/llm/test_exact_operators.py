@@ -76,6 +76,16 @@ def test_first_of_the_shared_lines_can_stay(docs, texts):
     assert [i for i, t in got.items() if "shared footer line" in t.lower()] == [0]
 
 
+def test_texts_of_one_id_lose_their_own_shared_lines(spark):
+    own = "\n".join(f"own line {i}" for i in range(10))
+    rows = [(i, f"shared\nleft {i}") for i in range(10)] + [(3, own), (3, "own\nshared")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("text_hash", F.lit("kept"))
+    left = line_dedup.drop_shared_lines(docs, min_documents=10)
+    assert left.columns == ["doc_id", "text", "text_hash", "lines_left"]
+    want = [(i, f"left {i}") for i in range(10)] + [(3, own), (3, "own")]
+    assert sorted((r["doc_id"], r["lines_left"]["text"]) for r in left.collect()) == sorted(want)
+
+
 def test_benchmark_passages(spark, docs, texts):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     long = " ".join(texts[0].split()[5:40])
