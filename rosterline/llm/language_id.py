@@ -127,7 +127,8 @@ def least_hashed(known: DataFrame, per_language: int) -> DataFrame:
     share = F.least(F.lit(1.0), F.lit(4.0 * per_language + 100) / F.count("*"))
     limits = known.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("limit"))
     hashed = known.select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"))
-    low = hashed.join(limits, "lang").where(F.col("hash") <= F.col("limit"))
+    # One row a language, far less than the centroids that the model holds; a shuffle by language would put all its ids in one task.
+    low = hashed.join(F.broadcast(limits), "lang").where(F.col("hash") <= F.col("limit"))
     order = Window.partitionBy("lang").orderBy("hash", "doc_id")
     return low.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).select("lang", "doc_id")
 
