@@ -18,6 +18,10 @@ taken wherever these words occur, and neighbouring passages leave no gap. Near
 the ends of copied text, a passage may be taken in some of the copies only.
 Passages repeat word for word only.
 
+Counts and first places are stored per node before they are joined back to
+the places, so that a join can split a paragraph or passage that very many
+documents hold.
+
 Cases: null and empty texts have no paragraphs. Rows that repeat a ``doc_id``
 repeat its paragraphs. Rows without ``doc_id`` are left out. Ties in place go to
 the smaller ``doc_id``, then the earlier line or passage.
@@ -195,11 +199,12 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     ``removed``, true for all but the first.
     """
     found = stored(paragraphs(docs), "paragraphs")
-    roots = similar_nodes(docs, found)
-    placed = found.select("node", "doc_id", "line").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    clusters = placed.groupBy("root").agg(F.count("*").alias("n_paragraphs"), F.min(F.struct("doc_id", "line")).alias("first"))
+    nodes = found.groupBy("node").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
+    nodes = nodes.join(similar_nodes(docs, found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    clusters = nodes.groupBy("root").agg(F.sum("n").alias("n_paragraphs"), F.min("first").alias("first")).where("n_paragraphs > 1")
+    clustered = stored(nodes.select("node", "root").join(clusters, "root").drop("root"), "paragraphs")
     return (
-        placed.join(clusters.where("n_paragraphs > 1"), "root")
+        found.join(clustered, "node")
         .withColumn("removed", F.struct("doc_id", "line") > F.col("first"))
         .select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "n_paragraphs", "removed")
     )
@@ -249,8 +254,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     found = stored(passages(docs), "passages")
     same = found.groupBy("node").agg(F.count("*").alias("n_passages"), F.min(F.struct("doc_id", "start")).alias("first"))
+    repeated = stored(same.where("n_passages > 1"), "passages")
     return (
-        found.join(same.where("n_passages > 1"), "node")
+        found.join(repeated, "node")
         .withColumn("removed", F.struct("doc_id", "start") > F.col("first"))
         .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"), "n_passages", "removed")
     )
