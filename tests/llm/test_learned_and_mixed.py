@@ -104,6 +104,61 @@ def test_shortages_go_to_siblings_first(spark, no_docs):
     assert mixing.mix(no_docs, levels).count() == 0
 
 
+def poured(budget, children):
+    """Budgets of children given as name -> (weight, capacity): fill up who cannot take a full share, then share again."""
+    given, left = {}, {n: c for n, c in children.items() if c[0] > 0 and c[1] > 0}
+    while left:
+        part = (budget - sum(given.values())) / sum(w for w, _ in left.values())
+        full = {n: c for n, (w, c) in left.items() if c <= w * part}
+        if not full:
+            return given | {n: w * part for n, (w, _) in left.items()}
+        given |= full
+        left = {n: c for n, c in left.items() if n not in full}
+    return given
+
+
+def test_three_levels_against_a_slow_version(spark):
+    rng = np.random.default_rng(5)  # made-up documents of 1 to 30 words on an uneven tree
+    leaves = [(d, lang, s) for d in ("note", "book") for lang in ("de", "en", "fr") for s in ("a", "b", "c") if (d, lang) != ("book", "fr")]
+    rows = [(i, "w " * int(rng.integers(1, 31)), *leaves[int(len(leaves) * rng.random() ** 2)]) for i in range(900)]
+    names = ["domain", "lang", "source"]
+    weights = {"domain": {"book": 4.0}, "lang": {"en": 3.0, "fr": 0.5}, "source": {"b": 0.0, "c": 2.5}}
+    weight = lambda level, value: weights[names[level]].get(value, 1.0)
+    words = {r[0]: len(r[1]) // 2 for r in rows}
+    epochs, share = 3, 0.8
+
+    def capacity(path):
+        wanted = [r for r in rows if r[2 : 2 + len(path)] == path and all(weight(i, v) > 0 for i, v in enumerate(r[2:]))]
+        return epochs * sum(words[r[0]] for r in wanted)
+
+    budgets = {(): share * sum(words.values())}
+    for level in range(3):
+        below = {}
+        for path, budget in budgets.items():
+            values = {r[2 + level] for r in rows if r[2 : 2 + level] == path}
+            below |= {(*path, v): b for v, b in poured(budget, {v: (weight(level, v), capacity((*path, v))) for v in values}).items()}
+        budgets = below
+
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, domain string, lang string, source string")
+    order = docs.select("doc_id", *[mixing.place(7, F.lit(e)) for e in range(epochs + 1)]).collect()
+    places = {r[0]: r[1:] for r in order}
+    want = []
+    for path, budget in budgets.items():
+        ids = [r[0] for r in rows if r[2:] == path]
+        whole, rest = divmod(budget + 1e-6, sum(words[i] for i in ids))
+        want += [(i, e) for i in ids for e in range(int(whole))]
+        for i in sorted(ids, key=lambda i: (places[i][int(whole)], i)):
+            if rest < 1:
+                break
+            want.append((i, int(whole)))
+            rest -= words[i]
+            if rest <= 1e-5:
+                break
+    taken = mixing.mix(docs, {n: n for n in names}, weights, target_share=share, max_epochs=epochs)
+    assert sorted((r["doc_id"], r["epoch"]) for r in taken.collect()) == sorted(want)
+    assert len({e for _, e in want}) > 1
+
+
 def test_budget_of_unwanted_children_goes_to_siblings(spark):
     rows = [(i, "w " * 10, lang, source) for i, (lang, source) in enumerate([("en", "a")] * 100 + [("en", "b")] * 20 + [("de", "a")] * 120 + [("de", "c")] * 10)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
