@@ -7,6 +7,7 @@ readers follow manifests and indexes to find the current files.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -75,6 +76,33 @@ def write_json_arrays(df: DataFrame, path: str, group_by: str, order_by: Sequenc
     ordered.select(F.col("__group").alias(group_by), "value").write.mode("errorifexists").partitionBy(group_by).text(path)
 
 
+def write_json_array(df: DataFrame, path: str, order_by: Sequence) -> None:
+    """Write ``df`` as one JSON array in one file, a record a line in ``order_by`` order.
+
+    The records are sorted by many tasks. The one that writes the file gets them in
+    compressed blocks and unpacks one at a time, so it needs little memory for a long array.
+    """
+    import pyarrow as pa
+
+    def packed(batches):
+        for number, batch in enumerate(b for b in batches if b.num_rows):
+            lines = zlib.compress("\n,".join(batch["line"].to_pylist()).encode())
+            yield pa.RecordBatch.from_pydict({"part": batch["part"][:1], "number": pa.array([number], pa.int32()), "lines": [lines]})
+
+    def document(batches):
+        text = None
+        for lines in (lines for batch in batches for lines in batch["lines"]):
+            if text is not None:
+                yield pa.RecordBatch.from_pydict({"value": [text]})
+            text = ("[" if text is None else ",") + zlib.decompress(lines.as_py()).decode()
+        yield pa.RecordBatch.from_pydict({"value": ["[]" if text is None else text + "]"]})
+
+    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    lines = df.orderBy(*order_by).select(F.spark_partition_id().alias("part"), record.alias("line"))
+    blocks = lines.mapInArrow(packed, "part int, number int, lines binary").repartition(1)
+    blocks.sortWithinPartitions("part", "number").mapInArrow(document, "value string").write.mode("errorifexists").text(path)
+
+
 # Columns that a stored listing adds: what part of it a row is in, and which write it comes from.
 LISTING_PART, LISTING_VERSION = "listing_part", "listing_version"
 LISTING_INDEX = T.StructType([T.StructField(LISTING_PART, T.StringType()), T.StructField(LISTING_VERSION, T.StringType())])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rosterline import jobs
 from rosterline.operators import filters
 from rosterline.plans import changes, quality
+from rosterline.sources import sinks
 from rosterline.sources.tables import TableSource
 from tests import small_campus
 from tests.conftest import table_folder
@@ -197,3 +198,15 @@ def test_report_is_one_json_array_per_term(spark):
     assert names == [sorted(n) for n in names]
     order = [r[0] for r in report.select(F.coalesce("name", F.lit(""))).collect()]
     assert order == sorted(order)
+
+
+def test_long_listing_is_one_json_document_that_many_tasks_sort(spark, tmp_path):
+    rows = spark.range(30_000).select((F.col("id") * 7919 % 30_000).alias("enrollment_id"), F.lit("é\n").alias("user_name"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_json_array(rows, f"{tmp_path}/listing", ["enrollment_id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (file,) = glob.glob(f"{tmp_path}/listing/part-*")
+    assert json.load(open(file, encoding="utf-8")) == [{"enrollment_id": i, "user_name": "é\n"} for i in range(30_000)]
+    assert sum(1 for _ in open(file, encoding="utf-8")) == 30_000
