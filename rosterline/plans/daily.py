@@ -155,7 +155,7 @@ def run_terms(t: TableSource, state: RunState, out: str, options: RunOptions = R
 
 def run_series(t: TableSource, state: RunState, out: str, runs: Sequence[RunOptions]) -> DataFrame:
     """Several runs over all terms, one after the other, numbered from 1. The SIS tables are extracted once."""
-    extracted = provisioning.read_extracts(t).persist()
+    extracted = provisioning.read_extracts(t).persist(enrollments=len(runs) > 1)
     sis_terms = backfill.sis_terms(t.registrations)
     for row in sis_terms.join(extracted.roster.select(F.col("term_code").alias("term")), "term", "left_anti").collect():
         log.error("term %s has no roster rows; nothing is written for it", row["term"])

@@ -10,9 +10,10 @@ part-way leaves nothing that is mistaken for finished output.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,14 +48,17 @@ class TermExtracts:
     courses: DataFrame
     enrollments: DataFrame
 
-    def persist(self) -> "TermExtracts":
+    def persist(self, enrollments: bool = False) -> "TermExtracts":
+        """Keep the roster and the courses, and for several runs over the same extracts the ``enrollments`` too."""
         self.roster.persist(StorageLevel.MEMORY_AND_DISK)
         self.courses.persist(StorageLevel.MEMORY_AND_DISK)
+        if enrollments:
+            self.enrollments.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
-        self.roster.unpersist()
-        self.courses.unpersist()
+        for kept in (self.roster, self.courses, self.enrollments):
+            kept.unpersist()
 
 
 @dataclass
@@ -203,18 +207,22 @@ def write_feed_files(
     and return this run's id and manifest rows (term, feed, rows, path, run_id).
 
     Every file is a CSV with header in a fixed order of rows, so that equal feeds
-    give equal files. Rows are counted while they are written. The manifest is
-    appended after the files, and a completion marker per term after the manifest.
+    give equal files. Rows are counted while they are written. A feed has one writer
+    per term, so all feeds are written at once. The manifest is appended after the
+    files, and a completion marker per term after the manifest.
     """
     run_id = uuid.uuid4().hex
     scope = f.roster_terms if terms is None else f.roster_terms.join(terms.select("term"), "term", "left_semi")
     chosen = sorted(r["term"] for r in scope.collect())  # a campus has a few terms a year
     path = f"{out_root}/{run_id}"
-    manifest = []
-    for name, columns in feed_columns().items():
+
+    def write(name: str) -> list[tuple]:
         rows = f.by_name()[name].where(F.col("term").isin(chosen))
-        written = sinks.write_partitioned_csv(rows, f"{path}/{name}", columns, "term", file_order(name), count=chosen)
-        manifest += [(term, name, n, f"{path}/{name}/term={term}", run_id) for term, n in written.items() if n]
+        written = sinks.write_partitioned_csv(rows, f"{path}/{name}", feed_columns()[name], "term", file_order(name), count=chosen)
+        return [(term, name, n, f"{path}/{name}/term={term}", run_id) for term, n in written.items() if n]
+
+    with ThreadPoolExecutor(len(FEED_NAMES)) as pool:
+        manifest = [row for rows in pool.map(inheritable_thread_target(spark)(write), FEED_NAMES) for row in rows]
     _append_small(spark.createDataFrame(manifest, MANIFEST_SCHEMA), f"{out_root}/_manifest")
     _append_small(spark.createDataFrame([(term, run_id) for term in chosen], COMPLETION_SCHEMA), f"{out_root}/_complete")
     return run_id, read_manifest(spark, out_root).where(F.col("run_id") == run_id)

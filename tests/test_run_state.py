@@ -6,6 +6,7 @@ import json
 import logging
 import re
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,3 +184,20 @@ def test_course_files_go_section_by_section(spark):
     largest = manifest.where("feed = 'courses'").orderBy(F.desc("rows")).first()
     ids = [r["integration_id"] for r in sinks.read_feed_csv(spark, largest["path"]).collect()]
     assert len(ids) == largest["rows"] > 2 and ids == sorted(ids)
+
+
+def test_feeds_are_written_at_once_from_kept_extracts(spark, tmp_path, monkeypatch):
+    extracted = provisioning.read_extracts(TableSource(spark, small_campus.write(spark, f"{tmp_path}/in"))).persist(enrollments=True)
+    assert extracted.enrollments.storageLevel.useDisk
+    every_feed, write = threading.Barrier(len(provisioning.FEED_NAMES), timeout=60), sinks.write_partitioned_csv
+
+    def together(*args, **kwargs):
+        every_feed.wait()
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_partitioned_csv", together)
+    nothing = spark.createDataFrame([], "sis_user_id string, sis_course_id string")
+    _, manifest = provisioning.write_feed_files(spark, provisioning.feeds_against(extracted, nothing, nothing), f"{tmp_path}/out")
+    assert {r["feed"] for r in manifest.collect()} == set(provisioning.FEED_NAMES)
+    extracted.unpersist()
+    assert not extracted.enrollments.storageLevel.useDisk
