@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterline.session import change_file_endings
+
 # CSV dialect of the import feeds: header line, fields quoted only when
 # needed, embedded quotes doubled, empty strings and NULLs as empty fields,
 # white space kept as is, UTF-8.
@@ -30,28 +32,67 @@ FEED_CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Lines that are packed together while a long file is put in order.
+BLOCK_LINES = 1000
+
+
+def _packed_lines(ordered: DataFrame, line: Column, group: Column | None = None, joint: str = "\n") -> DataFrame:
+    """The ``line`` of every row of a sorted frame, in compressed blocks of many lines joined by ``joint``.
+
+    Blocks hold lines of one ``group`` only, and are in order by (part, number). One task
+    can then put the blocks of a long file in order, where its rows would take it too much memory.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    schema = pa.schema({"group": pa.string(), "part": pa.int32(), "number": pa.int32(), "records": pa.int32(), "lines": pa.binary()})
+
+    def packed(batches):
+        number = 0
+        for batch in batches:
+            blocks, start, runs = [], 0, pc.run_end_encode(batch["group"])
+            for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+                for first in range(start, end, BLOCK_LINES):
+                    lines = batch["line"][first : min(first + BLOCK_LINES, end)].to_pylist()
+                    text = zlib.compress(joint.join(lines).encode())
+                    blocks.append({"group": name, "part": batch["part"][0].as_py(), "number": number, "records": len(lines), "lines": text})
+                    number += 1
+                start = end
+            yield pa.RecordBatch.from_pylist(blocks, schema)
+
+    group = F.lit(None).cast("string") if group is None else group
+    lines = ordered.select(group.alias("group"), F.spark_partition_id().alias("part"), line.alias("line"))
+    return lines.mapInArrow(packed, "group string, part int, number int, records int, lines binary")
+
 
 def write_partitioned_csv(
     df: DataFrame, path: str, columns: Sequence[str], partition_col: str, order_by: Sequence[str] = (), count: Sequence[str] = ()
 ) -> dict[str, int]:
     """Write ``columns`` as one header CSV file per value of ``partition_col``.
 
-    Rows are hash-partitioned by that column first so each value is written
-    by exactly one task into ``<path>/<partition_col>=<value>/``, sorted by ``order_by``.
+    Many tasks sort the rows by ``order_by`` (default: all columns). Then each value is
+    written by exactly one task into ``<path>/<partition_col>=<value>/``. It gets the
+    lines in compressed blocks and unpacks a few at a time, so it needs little memory.
     Returns the rows written for each value in ``count``. They are counted by
     the tasks that write them, whose counts Spark takes once even if it runs one twice.
     """
-    out = df.select(F.col(partition_col), *columns).repartition(F.col(partition_col))
+    line = F.to_csv(F.struct(*columns), FEED_CSV_OPTIONS)
+    ordered = df.select(F.col(partition_col), *columns).orderBy(partition_col, *(order_by or columns))
+    value = F.col(partition_col).cast("string")
+    blocks = _packed_lines(ordered, line, F.when(value != "", value)).repartition("group")  # an empty text and NULL share a folder
     written = Observation()
     if count:
-        out = out.observe(written, *[F.count_if(F.col(partition_col) == value).alias(value) for value in count])
-    (
-        out.sortWithinPartitions(partition_col, *order_by)
-        .write.mode("errorifexists")
-        .options(**FEED_CSV_OPTIONS)
-        .partitionBy(partition_col)
-        .csv(path)
+        rows = [F.coalesce(F.sum(F.when(F.col("group") == value, F.col("records"))), F.lit(0)).alias(value) for value in count]
+        blocks = blocks.observe(written, *rows)
+    at = F.row_number().over(Window.partitionBy("group").orderBy("part", "number"))
+    unpacked = F.udf(lambda lines: zlib.decompress(lines).decode(), "string", useArrow=False)  # Arrow would unpack thousands at once
+    header = F.when(F.col("at") == 1, F.lit(",".join(columns) + "\n")).otherwise("")
+    # The sort comes last before the text is unpacked: Spark sorts by the partition column itself where that isn't so.
+    texts = blocks.withColumn("at", at).sortWithinPartitions("group", "at").select(
+        F.col("group").alias(partition_col), F.concat(header, unpacked("lines")).alias("value")
     )
+    texts.write.mode("errorifexists").partitionBy(partition_col).text(path)
+    change_file_endings(df.sparkSession, path, ".txt", ".csv")
     return written.get if count else {}
 
 
@@ -84,11 +125,6 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence) -> None:
     """
     import pyarrow as pa
 
-    def packed(batches):
-        for number, batch in enumerate(b for b in batches if b.num_rows):
-            lines = zlib.compress("\n,".join(batch["line"].to_pylist()).encode())
-            yield pa.RecordBatch.from_pydict({"part": batch["part"][:1], "number": pa.array([number], pa.int32()), "lines": [lines]})
-
     def document(batches):
         text = None
         for lines in (lines for batch in batches for lines in batch["lines"]):
@@ -98,8 +134,7 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence) -> None:
         yield pa.RecordBatch.from_pydict({"value": ["[]" if text is None else text + "]"]})
 
     record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
-    lines = df.orderBy(*order_by).select(F.spark_partition_id().alias("part"), record.alias("line"))
-    blocks = lines.mapInArrow(packed, "part int, number int, lines binary").repartition(1)
+    blocks = _packed_lines(df.orderBy(*order_by), record, joint="\n,").repartition(1)
     blocks.sortWithinPartitions("part", "number").mapInArrow(document, "value string").write.mode("errorifexists").text(path)
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import json
 import os
+import subprocess
+import sys
 import tempfile
 import uuid
 
@@ -107,6 +110,30 @@ def test_feed_files_read_back_exactly(spark, odd):
         assert spark_rows(got)[1] == spark_rows(expected)[1], (term, feed)
 
 
+def test_long_feed_file_needs_little_memory(tmp_path):
+    """Writes one file of 300,000 rows in a session of its own, whose event log tells the memory of each task."""
+    (tmp_path / "log").mkdir()
+    conf = {
+        "spark.ui.enabled": "false", "spark.buffer.pageSize": "256k", "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{tmp_path}/log",
+        "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false",
+    }
+    code = f"""
+from pyspark.sql import SparkSession, functions as F
+from rosterline.sources import sinks
+spark = SparkSession.builder.master("local[2]").config(map={conf}).getOrCreate()
+rows = spark.range(300_000).select(F.lit("202620").alias("term"), F.format_string("%06d", F.col("id") * 7919 % 300_000).alias("user_id"), F.lit("é").alias("role"))
+assert sinks.write_partitioned_csv(rows, "{tmp_path}/out", ["user_id", "role"], "term", ["user_id"], count=["202620"]) == {{"202620": 300_000}}
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=300)
+    (file,) = (tmp_path / "out" / "term=202620").glob("*.csv")
+    assert file.read_text(encoding="utf-8") == "user_id,role\n" + "".join(f"{i:06d},é\n" for i in range(300_000))
+    (log,) = (tmp_path / "log").iterdir()
+    tasks = [e["Task Metrics"] for e in map(json.loads, log.open()) if e["Event"] == "SparkListenerTaskEnd"]
+    assert max(t["Peak Execution Memory"] for t in tasks) < 8_000_000
+
+
 def test_resume_finishes_missing_terms_only(spark, small):
     out = scratch()
     f = provisioning.build_feeds(small)
