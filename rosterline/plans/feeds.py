@@ -71,9 +71,12 @@ def roster_users(roster: DataFrame) -> DataFrame:
 
 
 def users_feed(roster: DataFrame, lms_users: DataFrame) -> DataFrame:
-    """New-user feed per term: roster users whose campus id is not on the platform."""
-    users = roster_users(roster)
-    return joins.not_in_keys(users, "user_id", existing_user_ids(lms_users), "sis_user_id")
+    """New-user feed per term: roster users whose campus id is not on the platform.
+
+    Users whom the platform has are dropped first, so that only the names of new ones are cleaned and compared.
+    """
+    students = roster.withColumn("student_id", text.clean_text(F.col("student_id")))
+    return roster_users(joins.not_in_keys(students, "student_id", existing_user_ids(lms_users), "sis_user_id"))
 
 
 def instructor_users_feed(instructors: DataFrame, roster: DataFrame, lms_users: DataFrame) -> DataFrame:
@@ -106,8 +109,7 @@ def extract_courses(course_extract: DataFrame) -> DataFrame:
 
 def courses_feed(course_extract: DataFrame, lms_courses: DataFrame) -> DataFrame:
     """New-course feed per term: extract courses whose id no platform course carries."""
-    courses = extract_courses(course_extract)
-    return joins.not_in_keys(courses, "course_id", existing_course_ids(lms_courses), "sis_course_id")
+    return extract_courses(joins.not_in_keys(course_extract, "course_id", existing_course_ids(lms_courses), "sis_course_id"))
 
 
 def new_courses(course_extract: DataFrame, lms_courses: DataFrame) -> DataFrame:

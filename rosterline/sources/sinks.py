@@ -53,8 +53,9 @@ def _packed_lines(ordered: DataFrame, line: Column, group: Column | None = None,
             blocks, start, runs = [], 0, pc.run_end_encode(batch["group"])
             for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
                 for first in range(start, end, BLOCK_LINES):
-                    lines = batch["line"][first : min(first + BLOCK_LINES, end)].to_pylist()
-                    text = zlib.compress(joint.join(lines).encode())
+                    lines = batch["line"][first : min(first + BLOCK_LINES, end)].cast(pa.string())
+                    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), joint)[0]
+                    text = zlib.compress(joined.as_buffer(), 1)
                     blocks.append({"group": name, "part": batch["part"][0].as_py(), "number": number, "records": len(lines), "lines": text})
                     number += 1
                 start = end

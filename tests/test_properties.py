@@ -134,6 +134,18 @@ spark.stop()
     assert max(t["Peak Execution Memory"] for t in tasks) < 8_000_000
 
 
+@pytest.mark.parametrize("feed", ["users", "courses"])
+def test_what_the_platform_has_leaves_a_feed_before_rows_are_grouped(spark, small, feed):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too many to broadcast
+    try:
+        rows = provisioning.build_feeds(small).by_name()[feed]
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 < plan.index("min(struct(") < plan.index("Join LeftAnti")  # parents come first
+
+
 def test_resume_finishes_missing_terms_only(spark, small):
     out = scratch()
     f = provisioning.build_feeds(small)
